@@ -19,13 +19,13 @@ BASE_CURRENCY = "USD"
 
 # A signup date: four-digit year, month and day of one or two digits separated
 # by '-', optionally followed by a space or 'T' and HH:MM:SS.
-_SIGNUP_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}))?$"
+_SIGNUP_PATTERN = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}))?\z"
 
 # An order day: the first ten characters read YYYY-MM-DD or YYYY/MM/DD.
-_ORDER_DAY_PATTERN = r"^[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}$"
+_ORDER_DAY_PATTERN = r"\A[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}\z"
 
 # An ISO day, as exchange rates are quoted.
-_ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DAY_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Unicode white space as Python's str.isspace sees it: the Unicode White_Space
 # property plus the four information separators U+001C to U+001F.
@@ -138,3 +138,56 @@ def days_late(day: Column, ingested_at: Column | str) -> Column:
     start = F.unix_date(day).cast("long") * F.lit(_MICROS_PER_DAY)
     elapsed = F.unix_micros(_col(ingested_at)) - start
     return F.floor(elapsed / F.lit(_MICROS_PER_DAY)).cast("int")
+
+
+# --- Reference SQL ---------------------------------------------------------------------
+# The same rules written for DuckDB (RE2 regular expressions), used by the tests
+# as an independent statement of what each Spark expression computes.
+
+# Python's white space: Unicode separators plus the ASCII controls it treats as space.
+_SQL_BLANK = r"^[\t\n\x0b\x0c\r\x1c-\x1f\x85\p{Z}]*$"
+_SQL_SIGNUP = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_SQL_ORDER_DAY = r"^[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}$"
+_SQL_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def phone_digits_sql(c: str) -> str:
+    return f"coalesce(regexp_replace({c}, '\\P{{Nd}}', '', 'g'), '')"
+
+
+def signup_timestamp_sql(c: str) -> str:
+    spaced = f"replace({c}, 'T', ' ')"
+    full = f"CASE WHEN strpos({spaced}, ' ') > 0 THEN {spaced} ELSE {c} || ' 00:00:00' END"
+    return f"(CASE WHEN regexp_matches({c}, '{_SQL_SIGNUP}') THEN try_strptime({full}, '%Y-%m-%d %H:%M:%S') END)"
+
+
+def signup_day_sql(c: str) -> str:
+    return f"strftime({signup_timestamp_sql(c)}, '%Y-%m-%d')"
+
+
+def filled_email_sql(c: str, placeholder: str = PLACEHOLDER_EMAIL) -> str:
+    return f"(CASE WHEN {c} IS NULL OR regexp_matches({c}, '{_SQL_BLANK}') THEN '{placeholder}' ELSE {c} END)"
+
+
+def valid_amount_sql(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT isnan({c}) AND {c} > 0)"
+
+
+def order_day_sql(c: str) -> str:
+    head = f"substring({c}, 1, 10)"
+    return (
+        f"(CASE WHEN regexp_matches({head}, '{_SQL_ORDER_DAY}') "
+        f"THEN CAST(try_strptime(replace({head}, '/', '-'), '%Y-%m-%d') AS DATE) END)"
+    )
+
+
+def iso_day_sql(c: str) -> str:
+    return f"(CASE WHEN regexp_matches({c}, '{_SQL_ISO_DAY}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END)"
+
+
+def usable_rate_sql(c: str) -> str:
+    return f"coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, CAST({FALLBACK_RATE} AS DOUBLE))"
+
+
+def round_cents_sql(expr: str) -> str:
+    return f"(round_even(({expr}) * CAST(100.0 AS DOUBLE), 0) / CAST(100.0 AS DOUBLE))"

@@ -18,6 +18,7 @@ from ledgerwise.functions import (
     signup_day,
     signup_timestamp,
 )
+from ledgerwise.functions.cleaning import filled_email_sql, phone_digits_sql, signup_day_sql, signup_timestamp_sql
 
 CUSTOMER_COLUMNS = ["customer_id", "full_name", "email", "phone", "signup_date", "ingested_at"]
 
@@ -106,3 +107,30 @@ def clean_customers(
     """
     winners = dedup_latest_customer(raw_customers, prefer_undated=prefer_undated)
     return clean_customer_values(winners, placeholder)
+
+
+# --- Reference SQL (DuckDB, over raw_customers) ----------------------------------------
+
+DEDUP_LATEST_CUSTOMER_SQL = f"""
+SELECT customer_id, full_name, email, phone, signup_date, ingested_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY customer_id
+    ORDER BY ({signup_timestamp_sql("signup_date")} IS NULL) DESC,
+             {signup_timestamp_sql("signup_date")} DESC NULLS LAST,
+             ingested_at DESC) AS rn
+  FROM raw_customers) WHERE rn = 1
+"""
+
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT customer_id, full_name, {filled_email_sql("email")} AS email, {phone_digits_sql("phone")} AS phone,
+       {signup_day_sql("signup_date")} AS signup_date, ingested_at
+FROM ({DEDUP_LATEST_CUSTOMER_SQL})
+"""
+
+STANDARDIZE_PHONE_SQL = f"SELECT customer_id, phone, {phone_digits_sql('phone')} AS phone_digits FROM raw_customers"
+
+NORMALIZE_SIGNUP_DATE_SQL = (
+    f"SELECT customer_id, signup_date, {signup_day_sql('signup_date')} AS signup_day FROM raw_customers"
+)
+
+FILL_MISSING_EMAIL_SQL = f"SELECT customer_id, email, {filled_email_sql('email')} AS email_filled FROM raw_customers"

@@ -19,6 +19,7 @@ from ledgerwise.functions import (
     round_cents,
     usable_rate,
 )
+from ledgerwise.functions.cleaning import round_cents_sql, usable_rate_sql, valid_amount_sql
 from ledgerwise.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 ORDER_COLUMNS = [
@@ -140,3 +141,42 @@ def amount_verdict(amount: str = "total_amount"):
 def quarantine_invalid_orders(orders: DataFrame, amount: str = "total_amount") -> DataFrame:
     """Every order with a ``reason``: accepted, missing_amount or non_positive_amount."""
     return orders.withColumn("reason", amount_verdict(amount))
+
+
+# --- Reference SQL (DuckDB, over raw_orders and exchange_rates) ----------------------------
+
+FILTER_INVALID_ORDERS_SQL = f"SELECT * FROM raw_orders WHERE {valid_amount_sql('total_amount')}"
+
+ATTACH_EXCHANGE_RATE_SQL = f"""
+SELECT o.order_id, o.order_date, o.currency, o.total_amount, o.ingested_at,
+       {usable_rate_sql("r.rate_to_usd")} AS rate_to_usd
+FROM raw_orders o LEFT JOIN exchange_rates r
+  ON o.currency IS NOT DISTINCT FROM r.currency AND o.order_date IS NOT DISTINCT FROM r.date
+"""
+
+
+def _valued_sql(source: str) -> str:
+    return f"""
+SELECT o.order_id, o.customer_id, o.order_date, o.total_amount, o.currency, o.status, o.ingested_at,
+       {round_cents_sql("o.total_amount * " + usable_rate_sql("r.rate_to_usd"))} AS usd_amount
+FROM ({source}) o LEFT JOIN exchange_rates r
+  ON o.currency IS NOT DISTINCT FROM r.currency AND o.order_date IS NOT DISTINCT FROM r.date
+"""
+
+
+CONVERT_TO_USD_SQL = _valued_sql("SELECT * FROM raw_orders")
+
+CLEAN_ORDERS_SQL = _valued_sql(FILTER_INVALID_ORDERS_SQL)
+
+DEDUP_ORDER_RECORDS_SQL = """
+SELECT order_id, customer_id, order_date, total_amount, currency, status, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn FROM raw_orders)
+WHERE rn = 1
+"""
+
+QUARANTINE_INVALID_ORDERS_SQL = """
+SELECT order_id, ingested_at, total_amount,
+  CASE WHEN total_amount IS NULL OR isnan(total_amount) THEN 'missing_amount'
+       WHEN total_amount <= 0 THEN 'non_positive_amount' ELSE 'accepted' END AS reason
+FROM raw_orders
+"""

@@ -19,8 +19,15 @@ from ledgerwise.functions import (
     order_day,
     round_cents,
 )
+from ledgerwise.functions.cleaning import order_day_sql, round_cents_sql, usable_rate_sql, valid_amount_sql
+from ledgerwise.operators.customers import CLEAN_CUSTOMERS_SQL
 from ledgerwise.operators.joins import skew_safe_join
-from ledgerwise.operators.orders import attach_exchange_rate, filter_invalid_orders
+from ledgerwise.operators.orders import (
+    CLEAN_ORDERS_SQL,
+    FILTER_INVALID_ORDERS_SQL,
+    attach_exchange_rate,
+    filter_invalid_orders,
+)
 from ledgerwise.operators.ranking import global_position
 
 _UNICODE_TRIM = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
@@ -457,3 +464,248 @@ def daily_revenue(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_rows"), _usd_total()
     )
 
+
+
+# --- Reference SQL (DuckDB, over the raw tables) -------------------------------------------
+
+_BASE_SQL = f"""WITH dim AS ({CLEAN_CUSTOMERS_SQL}),
+facts AS ({CLEAN_ORDERS_SQL}),
+dated AS (SELECT *, {order_day_sql("order_date")} AS order_day FROM facts)
+"""
+
+CLV_REPORT_SQL = (
+    _BASE_SQL
+    + """
+SELECT c.customer_id, c.full_name, count(o.order_id) AS total_orders_placed,
+       round(coalesce(sum(o.usd_amount), 0), 2) AS lifetime_value_usd,
+       substring(c.signup_date, 1, 7) AS customer_cohort
+FROM dim c LEFT JOIN facts o ON o.customer_id = c.customer_id
+GROUP BY c.customer_id, c.full_name, c.signup_date
+ORDER BY lifetime_value_usd DESC, c.customer_id
+"""
+)
+
+_CLV_CTE = f"WITH clv AS ({CLV_REPORT_SQL})\n"
+
+CLV_DECILES_SQL = (
+    _CLV_CTE
+    + """
+SELECT customer_id, lifetime_value_usd,
+       CAST(ceil(10.0 * row_number() OVER (ORDER BY lifetime_value_usd DESC, customer_id) / count(*) OVER ()) AS INTEGER) AS decile
+FROM clv
+"""
+)
+
+TOP_CUSTOMERS_PER_COHORT_SQL = (
+    _CLV_CTE
+    + """
+SELECT customer_cohort, rank, customer_id, lifetime_value_usd, total_orders_placed FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY customer_cohort ORDER BY lifetime_value_usd DESC, customer_id) AS INTEGER) AS rank
+  FROM clv WHERE customer_cohort IS NOT NULL) WHERE rank <= 3
+"""
+)
+
+ORDERS_PER_CUSTOMER_HISTOGRAM_SQL = (
+    _CLV_CTE + "SELECT total_orders_placed AS order_rows, count(*) AS customers FROM clv GROUP BY 1"
+)
+
+MONTHLY_REVENUE_BY_CURRENCY_SQL = (
+    _BASE_SQL
+    + """
+SELECT strftime(order_day, '%Y-%m') AS order_month, currency, count(*) AS order_rows,
+       sum(total_amount) AS local_total, round(sum(usd_amount), 2) AS usd_total
+FROM dated WHERE order_day IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+REVENUE_ROLLUP_CALENDAR_SQL = (
+    _BASE_SQL
+    + """
+SELECT CAST(year(order_day) AS INTEGER) AS order_year, CAST(month(order_day) AS INTEGER) AS order_month,
+       count(*) AS order_rows, round(sum(usd_amount), 2) AS usd_total
+FROM dated WHERE order_day IS NOT NULL GROUP BY ROLLUP (1, 2)
+"""
+)
+
+REVENUE_CUBE_STATUS_CURRENCY_SQL = (
+    _BASE_SQL
+    + """
+SELECT status, currency, grouping(status) = 1 AS all_status, grouping(currency) = 1 AS all_currency,
+       count(*) AS order_rows, round(sum(usd_amount), 2) AS usd_total
+FROM facts GROUP BY CUBE (status, currency)
+"""
+)
+
+USD_CONVERSION_RECONCILIATION_SQL = f"""
+SELECT o.currency, count(*) AS order_rows,
+       sum(CASE WHEN r.rate_to_usd IS NULL OR isnan(r.rate_to_usd) THEN 1 ELSE 0 END) AS fallback_rows,
+       sum(o.total_amount) AS local_total,
+       round(sum({round_cents_sql("o.total_amount * " + usable_rate_sql("r.rate_to_usd"))}), 2) AS usd_total
+FROM ({FILTER_INVALID_ORDERS_SQL}) o LEFT JOIN exchange_rates r
+  ON o.currency IS NOT DISTINCT FROM r.currency AND o.order_date IS NOT DISTINCT FROM r.date
+GROUP BY o.currency
+"""
+
+_STATUS_KEY_SQL = "upper(regexp_replace(status, '^[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x85\\p{Z}]+|[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x85\\p{Z}]+$', '', 'g'))"
+
+STATUS_SUMMARY_SQL = (
+    _BASE_SQL
+    + f"""
+, raw AS (SELECT {_STATUS_KEY_SQL} AS status_key, count(*) AS raw_rows,
+                 sum(CASE WHEN {valid_amount_sql("total_amount")} THEN 1 ELSE 0 END) AS valid_rows
+          FROM raw_orders GROUP BY 1),
+valued AS (SELECT {_STATUS_KEY_SQL} AS status_key, sum(usd_amount) AS usd FROM facts GROUP BY 1)
+SELECT r.status_key, r.raw_rows, r.valid_rows, round(coalesce(v.usd, 0), 2) AS usd_total
+FROM raw r LEFT JOIN valued v ON r.status_key IS NOT DISTINCT FROM v.status_key
+"""
+)
+
+TOP_CUSTOMERS_BY_ORDERS_SQL = (
+    _BASE_SQL
+    + """
+SELECT CAST(row_number() OVER (ORDER BY order_rows DESC, customer_id) AS INTEGER) AS rank, customer_id, order_rows,
+       order_rows / (SELECT count(*) FROM facts) AS share, round(usd, 2) AS usd_total
+FROM (SELECT customer_id, count(*) AS order_rows, sum(usd_amount) AS usd FROM facts
+      WHERE customer_id IS NOT NULL GROUP BY 1 ORDER BY order_rows DESC, customer_id LIMIT 20)
+"""
+)
+
+ORPHAN_ORDER_VALUE_SQL = (
+    _BASE_SQL
+    + """
+SELECT strftime(d.order_day, '%Y-%m') AS order_month, count(*) AS fact_rows,
+       sum(CASE WHEN c.customer_id IS NULL THEN 1 ELSE 0 END) AS orphan_rows,
+       round(coalesce(sum(CASE WHEN c.customer_id IS NULL THEN d.usd_amount END), 0), 2) AS orphan_usd
+FROM dated d LEFT JOIN dim c ON c.customer_id = d.customer_id GROUP BY 1
+"""
+)
+
+ORDERS_WITH_CUSTOMER_SQL = (
+    _BASE_SQL
+    + """
+SELECT o.order_id, o.customer_id, o.order_date, o.currency, o.total_amount, o.usd_amount,
+       c.full_name, c.email, substring(c.signup_date, 1, 7) AS customer_cohort
+FROM facts o LEFT JOIN dim c ON c.customer_id = o.customer_id
+"""
+)
+
+COHORT_REVENUE_MATRIX_SQL = (
+    _BASE_SQL
+    + """
+SELECT substring(c.signup_date, 1, 7) AS customer_cohort, strftime(d.order_day, '%Y-%m') AS order_month,
+       count(DISTINCT d.customer_id) AS buyers, count(*) AS order_rows, round(sum(d.usd_amount), 2) AS usd_total
+FROM dated d JOIN dim c ON c.customer_id = d.customer_id WHERE d.order_day IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+COHORT_RETENTION_SQL = (
+    _BASE_SQL
+    + """
+, people AS (SELECT customer_id, substring(signup_date, 1, 7) AS cohort FROM dim WHERE signup_date IS NOT NULL),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM people GROUP BY 1),
+active AS (
+  SELECT p.cohort, CAST((year(d.order_day) * 12 + month(d.order_day))
+         - (CAST(substring(p.cohort, 1, 4) AS INTEGER) * 12 + CAST(substring(p.cohort, 6, 2) AS INTEGER)) AS INTEGER) AS m,
+         count(DISTINCT d.customer_id) AS active_customers
+  FROM dated d JOIN people p ON p.customer_id = d.customer_id WHERE d.order_day IS NOT NULL GROUP BY 1, 2)
+SELECT a.cohort AS customer_cohort, a.m AS months_since_signup, s.cohort_size, a.active_customers,
+       a.active_customers / s.cohort_size AS retention
+FROM active a JOIN sizes s USING (cohort)
+"""
+)
+
+CUSTOMER_RFM_SQL = (
+    _BASE_SQL
+    + """
+SELECT d.customer_id, strftime(max(d.order_day), '%Y-%m-%d') AS last_order_day,
+       CAST(date_diff('day', max(d.order_day), DATE '2024-12-31') AS INTEGER) AS recency_days,
+       count(*) AS frequency, round(sum(d.usd_amount), 2) AS monetary
+FROM dated d WHERE d.order_day IS NOT NULL AND d.customer_id IN (SELECT customer_id FROM dim) GROUP BY 1
+"""
+)
+
+CUSTOMER_ORDER_INTERVALS_SQL = (
+    _BASE_SQL
+    + """
+, days AS (SELECT DISTINCT customer_id, order_day FROM dated
+           WHERE order_day IS NOT NULL AND customer_id IN (SELECT customer_id FROM dim)),
+gaps AS (SELECT *, date_diff('day', lag(order_day) OVER (PARTITION BY customer_id ORDER BY order_day), order_day) AS gap FROM days)
+SELECT customer_id, count(*) AS distinct_order_days, strftime(min(order_day), '%Y-%m-%d') AS first_order_day,
+       strftime(max(order_day), '%Y-%m-%d') AS last_order_day,
+       date_diff('day', min(order_day), max(order_day)) / (count(*) - 1) AS mean_gap_days,
+       CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM gaps GROUP BY 1 HAVING count(*) >= 2
+"""
+)
+
+REPEAT_PURCHASE_RATE_SQL = (
+    _BASE_SQL
+    + """
+, per AS (SELECT customer_id, count(DISTINCT order_id) AS ids FROM facts GROUP BY 1)
+SELECT substring(c.signup_date, 1, 7) AS customer_cohort, count(*) AS customers,
+       count(p.customer_id) AS buyers, sum(CASE WHEN p.ids >= 2 THEN 1 ELSE 0 END) AS repeat_buyers,
+       CASE WHEN count(p.customer_id) > 0 THEN sum(CASE WHEN p.ids >= 2 THEN 1 ELSE 0 END) / count(p.customer_id) END AS repeat_rate
+FROM dim c LEFT JOIN per p ON p.customer_id = c.customer_id GROUP BY 1
+"""
+)
+
+SIGNUP_TO_FIRST_ORDER_SQL = (
+    _BASE_SQL
+    + """
+SELECT c.customer_id, substring(c.signup_date, 1, 7) AS customer_cohort,
+       strftime(min(d.order_day), '%Y-%m-%d') AS first_order_day,
+       CAST(date_diff('day', CAST(c.signup_date AS DATE), min(d.order_day)) AS INTEGER) AS days_to_first_order
+FROM dim c JOIN dated d ON d.customer_id = c.customer_id
+WHERE c.signup_date IS NOT NULL AND d.order_day IS NOT NULL GROUP BY c.customer_id, c.signup_date
+"""
+)
+
+ROLLING_7DAY_BUYERS_SQL = (
+    _BASE_SQL
+    + """
+, pairs AS (SELECT DISTINCT customer_id, order_day FROM dated WHERE order_day IS NOT NULL AND customer_id IS NOT NULL),
+days AS (SELECT order_day, count(*) AS day_buyers FROM pairs GROUP BY 1)
+SELECT strftime(d.order_day, '%Y-%m-%d') AS order_day, d.day_buyers,
+       (SELECT count(DISTINCT p.customer_id) FROM pairs p
+        WHERE p.order_day BETWEEN d.order_day - INTERVAL 6 DAY AND d.order_day) AS buyers_7d
+FROM days d
+"""
+)
+
+EMAIL_DOMAIN_SUMMARY_SQL = f"""
+WITH dim AS ({CLEAN_CUSTOMERS_SQL})
+SELECT CASE WHEN strpos(email, '@') > 0 THEN lower(regexp_replace(string_split(email, '@')[-1],
+         '^[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x85\\p{{Z}}]+|[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x85\\p{{Z}}]+$', '', 'g')) END AS domain,
+       count(*) AS customers
+FROM dim WHERE email <> '{PLACEHOLDER_EMAIL}' GROUP BY 1
+"""
+
+CONTACT_COMPLETENESS_BY_COHORT_SQL = f"""
+WITH dim AS ({CLEAN_CUSTOMERS_SQL})
+SELECT substring(signup_date, 1, 7) AS customer_cohort, count(*) AS customers,
+       sum(CASE WHEN email = '{PLACEHOLDER_EMAIL}' THEN 1 ELSE 0 END) AS placeholder_emails,
+       sum(CASE WHEN phone = '' THEN 1 ELSE 0 END) AS empty_phones,
+       sum(CASE WHEN email <> '{PLACEHOLDER_EMAIL}' AND phone <> '' THEN 1 ELSE 0 END) AS complete
+FROM dim GROUP BY 1
+"""
+
+_DAYS_LATE_SQL = "CAST(floor((epoch_us(ingested_at) - epoch_us(CAST(d AS TIMESTAMP))) / 86400000000.0) AS INTEGER)"
+
+LATE_ARRIVAL_SUMMARY_SQL = f"""
+SELECT strftime(d, '%Y-%m') AS order_month, count(*) AS rows,
+       sum(CASE WHEN {_DAYS_LATE_SQL} > 30 THEN 1 ELSE 0 END) AS late_rows, max({_DAYS_LATE_SQL}) AS max_days_late
+FROM (SELECT *, {order_day_sql("order_date")} AS d FROM raw_orders) WHERE d IS NOT NULL GROUP BY 1
+"""
+
+LATE_ORDERS_SQL = f"""
+SELECT order_id, order_date, ingested_at, {_DAYS_LATE_SQL} AS days_late
+FROM (SELECT *, {order_day_sql("order_date")} AS d FROM raw_orders) WHERE d IS NOT NULL AND {_DAYS_LATE_SQL} > 30
+"""
+
+DAILY_REVENUE_SQL = (
+    _BASE_SQL
+    + """
+SELECT strftime(order_day, '%Y-%m-%d') AS order_day, count(*) AS order_rows, round(sum(usd_amount), 2) AS usd_total
+FROM dated WHERE order_day IS NOT NULL GROUP BY 1
+"""
+)
