@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions import FALLBACK_RATE, iso_day, order_day, round_cents
+from ledgerwise.functions.cleaning import iso_day_sql, order_day_sql, round_cents_sql
+from ledgerwise.operators.orders import FILTER_INVALID_ORDERS_SQL
 from ledgerwise.operators.joins import bounded_broadcast
 
 
@@ -86,3 +88,23 @@ def as_of_rate_conversion(
         rate.alias("rate_to_usd"),
         round_cents(F.col("total_amount") * rate).alias("usd_amount"),
     )
+
+
+# --- Reference SQL (DuckDB) -----------------------------------------------------------------
+
+AS_OF_RATE_CONVERSION_SQL = f"""
+WITH quotes AS (
+  SELECT currency, date, {iso_day_sql("date")} AS qd, rate_to_usd FROM exchange_rates
+  WHERE {iso_day_sql("date")} IS NOT NULL AND rate_to_usd IS NOT NULL AND NOT isnan(rate_to_usd)),
+o AS (SELECT *, {order_day_sql("order_date")} AS od FROM ({FILTER_INVALID_ORDERS_SQL})),
+best AS (
+  SELECT o.order_id, o.ingested_at, o.currency, o.od, max(q.qd) AS qd
+  FROM o JOIN quotes q ON q.currency IS NOT DISTINCT FROM o.currency AND q.qd BETWEEN o.od - INTERVAL 6 DAY AND o.od
+  GROUP BY ALL),
+keyed AS (SELECT DISTINCT currency, od, qd FROM best)
+SELECT o.order_id, o.customer_id, o.order_date, o.currency, o.total_amount, o.ingested_at,
+       q.date AS rate_date, coalesce(q.rate_to_usd, CAST(1.0 AS DOUBLE)) AS rate_to_usd,
+       {round_cents_sql("o.total_amount * coalesce(q.rate_to_usd, CAST(1.0 AS DOUBLE))")} AS usd_amount
+FROM o LEFT JOIN keyed k ON k.currency IS NOT DISTINCT FROM o.currency AND k.od = o.od
+LEFT JOIN quotes q ON q.currency IS NOT DISTINCT FROM k.currency AND q.qd = k.qd
+"""

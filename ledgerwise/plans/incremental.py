@@ -12,8 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions import signup_timestamp
-from ledgerwise.operators.customers import CUSTOMER_COLUMNS, clean_customer_values, clean_customers
-from ledgerwise.operators.orders import clean_orders, dedup_order_records
+from ledgerwise.functions.cleaning import (
+    filled_email_sql,
+    phone_digits_sql,
+    round_cents_sql,
+    signup_day_sql,
+    usable_rate_sql,
+    valid_amount_sql,
+)
+from ledgerwise.operators.customers import (
+    CLEAN_CUSTOMERS_SQL,
+    CUSTOMER_COLUMNS,
+    clean_customer_values,
+    clean_customers,
+)
+from ledgerwise.operators.orders import DEDUP_ORDER_RECORDS_SQL, clean_orders, dedup_order_records
 from ledgerwise.sources.keyed_table import VersionedTable
 
 _SIGNUP_TS = "signup_ts"
@@ -165,3 +178,47 @@ def dimension_change_log(raw_customers: DataFrame, cutoff: str) -> DataFrame:
         .where(F.col("change").isNotNull())
         .select("customer_id", "change", *compared[:-1], "ingested_at")
     )
+
+
+# --- Reference SQL (DuckDB) -----------------------------------------------------------------
+
+# Merging in batches must give the batch cleaning result, whatever the cutoff.
+UPSERT_DIM_CUSTOMERS_SQL = CLEAN_CUSTOMERS_SQL
+
+UPSERT_FCT_ORDERS_SQL = f"""
+WITH latest AS ({DEDUP_ORDER_RECORDS_SQL}),
+valid AS (SELECT * FROM latest WHERE {valid_amount_sql("total_amount")})
+SELECT o.order_id, o.customer_id, o.order_date, o.total_amount, o.currency, o.status, o.ingested_at,
+       {round_cents_sql("o.total_amount * " + usable_rate_sql("r.rate_to_usd"))} AS usd_amount
+FROM valid o LEFT JOIN exchange_rates r
+  ON o.currency IS NOT DISTINCT FROM r.currency AND o.order_date IS NOT DISTINCT FROM r.date
+"""
+
+CUSTOMER_SCD2_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (customer_id, ingested_at) * FROM raw_customers)
+SELECT customer_id, ingested_at AS valid_from,
+       lead(ingested_at) OVER (PARTITION BY customer_id ORDER BY ingested_at) AS valid_to,
+       lead(ingested_at) OVER (PARTITION BY customer_id ORDER BY ingested_at) IS NULL AS is_current,
+       full_name, {filled_email_sql("email")} AS email, {phone_digits_sql("phone")} AS phone,
+       {signup_day_sql("signup_date")} AS signup_date
+FROM d
+"""
+
+
+def _dimension_change_log_sql(cutoff: str) -> str:
+    before = CLEAN_CUSTOMERS_SQL.replace(
+        "FROM raw_customers", f"FROM (SELECT * FROM raw_customers WHERE ingested_at < TIMESTAMPTZ '{cutoff}+00')"
+    )
+    return f"""
+WITH new AS ({CLEAN_CUSTOMERS_SQL}), old AS ({before})
+SELECT n.customer_id, CASE WHEN o.customer_id IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       n.full_name, n.email, n.phone, n.signup_date, n.ingested_at
+FROM new n LEFT JOIN old o ON o.customer_id = n.customer_id
+WHERE o.customer_id IS NULL
+   OR n.full_name IS DISTINCT FROM o.full_name OR n.email IS DISTINCT FROM o.email
+   OR n.phone IS DISTINCT FROM o.phone OR n.signup_date IS DISTINCT FROM o.signup_date
+   OR n.ingested_at IS DISTINCT FROM o.ingested_at
+"""
+
+
+DIMENSION_CHANGE_LOG_SQL = _dimension_change_log_sql("2023-01-01 00:00:00")

@@ -16,7 +16,18 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from ledgerwise.operators import customers as cust
 from ledgerwise.operators import orders as ords
 from ledgerwise.operators import quality
-from ledgerwise.operators.orders import with_order_month
+from ledgerwise.functions.cleaning import order_day_sql
+from ledgerwise.operators.customers import CLEAN_CUSTOMERS_SQL
+from ledgerwise.operators.orders import CLEAN_ORDERS_SQL, with_order_month
+from ledgerwise.operators.quality import (
+    DQ_DUPLICATE_CUSTOMERS_SQL,
+    DQ_INVALID_AMOUNTS_SQL,
+    DQ_MISSING_CONTACT_SQL,
+    DQ_MISSING_CURRENCY_SQL,
+    DQ_MISSING_RATES_SQL,
+    DQ_ORPHAN_ORDERS_SQL,
+    DQ_PHONE_FORMAT_SQL,
+)
 from ledgerwise.sources.extract import RawTables
 from ledgerwise.sources.schemas import (
     EXCHANGE_RATES,
@@ -203,3 +214,47 @@ def export_fct_by_month(spark: SparkSession, facts: DataFrame, path: str) -> Dat
         F.count(F.lit(1)).alias("rows"), F.round(F.sum("usd_amount"), 2).alias("usd_total")
     )
 
+
+
+# --- Reference SQL (DuckDB) -----------------------------------------------------------------
+
+ROW_COUNT_AUDIT_SQL = f"""
+WITH n AS (
+  SELECT (SELECT count(*) FROM raw_customers) AS c, (SELECT count(*) FROM raw_orders) AS o,
+         (SELECT count(*) FROM exchange_rates) AS r,
+         (SELECT count(*) FROM ({CLEAN_CUSTOMERS_SQL})) AS cc, (SELECT count(*) FROM ({CLEAN_ORDERS_SQL})) AS co)
+SELECT 'extract_customers' AS stage, c AS rows_in, c AS rows_out, 0 AS rows_removed FROM n
+UNION ALL SELECT 'extract_orders', o, o, 0 FROM n
+UNION ALL SELECT 'extract_rates', r, r, 0 FROM n
+UNION ALL SELECT 'transform_customers', c, cc, c - cc FROM n
+UNION ALL SELECT 'transform_orders', o, co, o - co FROM n
+"""
+
+ETL_FULL_REFRESH_SQL = f"""
+WITH n AS (
+  SELECT (SELECT count(*) FROM raw_customers) AS c, (SELECT count(*) FROM raw_orders) AS o,
+         (SELECT count(*) FROM ({CLEAN_CUSTOMERS_SQL})) AS cc, (SELECT count(*) FROM ({CLEAN_ORDERS_SQL})) AS co)
+SELECT 'dim_customers' AS table_name, c AS rows_in, cc AS rows_out, c - cc AS rows_removed FROM n
+UNION ALL SELECT 'fct_orders', o, co, o - co FROM n
+"""
+
+LOAD_REPLACE_SQL = f"""
+SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM ({CLEAN_CUSTOMERS_SQL})) AS rows_written
+UNION ALL SELECT 'fct_orders', (SELECT count(*) FROM ({CLEAN_ORDERS_SQL}))
+"""
+
+DATA_QUALITY_EXPLORATION_SQL = f"""
+SELECT 'C1' AS check_id, 'dq_duplicate_customers' AS check_name, (SELECT count(*) FROM ({DQ_DUPLICATE_CUSTOMERS_SQL})) AS offending_rows
+UNION ALL SELECT 'C2', 'dq_missing_contact', (SELECT count(*) FROM ({DQ_MISSING_CONTACT_SQL}))
+UNION ALL SELECT 'C3', 'dq_phone_format', (SELECT count(*) FROM ({DQ_PHONE_FORMAT_SQL}))
+UNION ALL SELECT 'O1', 'dq_invalid_amounts', (SELECT count(*) FROM ({DQ_INVALID_AMOUNTS_SQL}))
+UNION ALL SELECT 'O2', 'dq_missing_currency', (SELECT count(*) FROM ({DQ_MISSING_CURRENCY_SQL}))
+UNION ALL SELECT 'O3', 'dq_missing_rates', (SELECT count(*) FROM ({DQ_MISSING_RATES_SQL}))
+UNION ALL SELECT 'O4', 'dq_orphan_orders', (SELECT count(*) FROM ({DQ_ORPHAN_ORDERS_SQL}))
+"""
+
+EXPORT_FCT_BY_MONTH_SQL = f"""
+SELECT strftime({order_day_sql("order_date")}, '%Y-%m') AS order_month, count(*) AS rows,
+       round(sum(usd_amount), 2) AS usd_total
+FROM ({CLEAN_ORDERS_SQL}) GROUP BY 1
+"""

@@ -82,3 +82,7 @@ def read_raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
         orders=extract_table(spark, table_path(source_dir, RAW_ORDERS), RAW_ORDERS),
         rates=extract_table(spark, table_path(source_dir, EXCHANGE_RATES), EXCHANGE_RATES),
     )
+
+
+# Reference SQL (DuckDB): the raw order table exactly as stored.
+EXTRACT_RAW_ORDERS_SQL = "SELECT * FROM raw_orders"

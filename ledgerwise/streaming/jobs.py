@@ -266,3 +266,23 @@ def clv_totals_from_state(dimension: VersionedTable, log: BatchLog) -> DataFrame
         F.sum("order_rows").cast("long").alias("total_orders_placed"), F.sum("usd_sum").alias("usd_sum")
     )
     return clv_from_totals(dim, totals)
+
+
+# --- Reference SQL (DuckDB): what each stream's final result must equal ------------------------
+
+STREAM_DQ_COUNTS_SQL = """
+WITH rate_keys AS (
+  SELECT currency, date, bool_or(rate_to_usd IS NULL OR isnan(rate_to_usd)) AS unusable
+  FROM exchange_rates GROUP BY currency, date),
+flagged AS (
+  SELECT CAST(o.ingested_at AS DATE) AS ingest_day,
+         NOT (o.total_amount IS NOT NULL AND NOT isnan(o.total_amount) AND o.total_amount > 0) AS invalid,
+         (o.currency IS NULL OR trim(o.currency, ' ') = '') AS no_currency,
+         (o.currency IS NOT NULL AND o.currency <> 'USD' AND (r.date IS NULL OR r.unusable)) AS no_rate,
+         row_number() OVER (PARTITION BY o.order_id ORDER BY o.ingested_at) > 1 AS repeated
+  FROM raw_orders o LEFT JOIN rate_keys r ON r.currency = o.currency AND r.date = o.order_date)
+SELECT ingest_day, count(*) AS rows, count(*) FILTER (WHERE invalid) AS invalid_amounts,
+       count(*) FILTER (WHERE no_currency) AS missing_currency, count(*) FILTER (WHERE no_rate) AS missing_rate,
+       count(*) FILTER (WHERE repeated) AS repeated_rows
+FROM flagged GROUP BY 1
+"""
