@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.session import checkpoint_root
+
 # Rows of a side that may be broadcast to every task. Three narrow columns of
 # one million rows stay well under Spark's own broadcast limits.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -29,8 +31,18 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` when its size is within ``max_rows``; otherwise return it as is."""
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, materialize: bool = False
+) -> DataFrame:
+    """Hint a broadcast of ``df`` when its size is within ``max_rows``; otherwise return it as is.
+
+    With ``materialize``, ``df`` is first written once to the session's
+    checkpoint folder, so that a computed side (an aggregate over the facts)
+    is not recomputed by the size check and again by the join.
+    """
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint()
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 

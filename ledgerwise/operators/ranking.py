@@ -7,7 +7,7 @@ one row per partition.
 
 ``exact_group_median`` finds the exact median of each group in a bounded
 amount of memory per task: an approximate quantile sketch brackets the median
-within a few ranks per million, and only the values inside that bracket are
+within a few ranks per ten thousand, and only the values inside that bracket are
 counted exactly.
 """
 
@@ -60,7 +60,7 @@ def exact_group_median(
     group: list[str],
     value: str,
     out: str = "median",
-    accuracy: int = 100_000,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Exact median of ``value`` per group; the mean of the two middle values for an even count.
 
@@ -71,29 +71,32 @@ def exact_group_median(
     v = F.col(value)
     data = df.where(v.isNotNull()).select(*group, v.alias("__v"))
     slack = 3.0 / accuracy
+    bounds = F.array(F.lit(max(0.0, 0.5 - slack)), F.lit(min(1.0, 0.5 + slack)))
     bracket = data.groupBy(*group).agg(
         F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx("__v", F.lit(max(0.0, 0.5 - slack)), accuracy).alias("__lo"),
-        F.percentile_approx("__v", F.lit(min(1.0, 0.5 + slack)), accuracy).alias("__hi"),
-    )
-    tagged = data.join(bracket, group, "inner")
-    below = tagged.groupBy(*group).agg(
-        F.sum(F.when(F.col("__v") < F.col("__lo"), 1).otherwise(0)).cast("long").alias("__below")
-    )
-    inside = (
-        tagged.where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
-        .groupBy(*group, "__v")
+        F.percentile_approx("__v", bounds, accuracy).alias("__b"),
+    ).select(*group, "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"))
+    # One grouped count: values inside the bracket keep their own key, values
+    # below it share the key NULL, which sorts first, so the running count of
+    # a bracket value is its rank in the whole group.
+    counted = (
+        data.join(bracket, group, "inner")
+        .where(F.col("__v") <= F.col("__hi"))
+        .groupBy(*group, "__n", F.when(F.col("__v") >= F.col("__lo"), F.col("__v")).alias("__bv"))
         .agg(F.count(F.lit(1)).alias("__c"))
     )
-    running = Window.partitionBy(*group).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-    inside = inside.withColumn("__upto", F.sum("__c").over(running))
-    inside = inside.join(below, group).join(bracket.select(*group, "__n"), group)
+    running = (
+        Window.partitionBy(*group)
+        .orderBy(F.col("__bv").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    counted = counted.withColumn("__upto", F.sum("__c").over(running))
     # The k-th smallest value overall is the first bracket value whose running count reaches k.
-    upto = F.col("__below") + F.col("__upto")
+    upto = F.col("__upto")
     lower_rank = F.floor((F.col("__n") + 1) / 2)
     upper_rank = F.floor(F.col("__n") / 2) + 1
-    picks = inside.groupBy(*group, "__n").agg(
-        F.min(F.when(upto >= lower_rank, F.col("__v"))).alias("__m1"),
-        F.min(F.when(upto >= upper_rank, F.col("__v"))).alias("__m2"),
+    picks = counted.where(F.col("__bv").isNotNull()).groupBy(*group, "__n").agg(
+        F.min(F.when(upto >= lower_rank, F.col("__bv"))).alias("__m1"),
+        F.min(F.when(upto >= upper_rank, F.col("__bv"))).alias("__m2"),
     )
     return picks.select(*group, "__n", ((F.col("__m1") + F.col("__m2")) / 2).alias(out))

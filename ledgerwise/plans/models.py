@@ -205,17 +205,31 @@ def order_anomaly_scores(facts: DataFrame) -> DataFrame:
         ]
 
     per_customer = base.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*moments("__c", "__lv"))
-    per_currency = base.groupBy(F.coalesce(F.col("currency"), F.lit("\u0000")).alias("__cur")).agg(
-        *moments("__k", "__lv")
+    # Per-currency moments of log dollars, plus per-currency sums of the delay
+    # from which the global delay moments follow without another pass.
+    per_currency = bounded_broadcast(
+        base.groupBy(F.coalesce(F.col("currency"), F.lit("\u0000")).alias("__cur")).agg(
+            *moments("__k", "__lv"),
+            F.sum("__delay").alias("__d_sum"),
+            F.sum(F.col("__delay") * F.col("__delay")).alias("__d_sumsq"),
+            F.count("__delay").alias("__d_count"),
+        ),
+        materialize=True,
     )
+    d_sum, d_sumsq, d_n = per_currency.agg(
+        F.sum("__d_sum"), F.sum("__d_sumsq"), F.sum("__d_count")
+    ).first()
+    d_n = int(d_n or 0)
+    d_mean = d_sum / d_n if d_n else None
+    d_sd = ((d_sumsq - d_sum * d_sum / d_n) / (d_n - 1)) ** 0.5 if d_n > 1 else None
     rows = skew_safe_join(base, per_customer, "customer_id", "left")
     rows = rows.withColumn("__cur", F.coalesce(F.col("currency"), F.lit("\u0000")))
-    rows = rows.join(bounded_broadcast(per_currency), "__cur", "left")
+    rows = rows.join(per_currency.drop("__d_sum", "__d_sumsq", "__d_count"), "__cur", "left")
     rows = rows.select(
         "*",
-        base.select(F.avg("__delay")).scalar().alias("__d_mean"),
-        base.select(F.stddev_samp("__delay")).scalar().alias("__d_sd"),
-        base.select(F.count("__delay")).scalar().alias("__d_n"),
+        F.lit(d_mean).cast("double").alias("__d_mean"),
+        F.lit(d_sd).cast("double").alias("__d_sd"),
+        F.lit(d_n).cast("long").alias("__d_n"),
     )
 
     def z(value: str, prefix: str, min_n: int) -> Column:

@@ -29,6 +29,7 @@ from ledgerwise.operators.orders import (
     filter_invalid_orders,
 )
 from ledgerwise.operators.ranking import global_position
+from ledgerwise.session import checkpoint_root
 
 _UNICODE_TRIM = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
@@ -206,10 +207,11 @@ def top_customers_by_orders(facts: DataFrame, k: int = 20) -> DataFrame:
 
     Orphans count; NULL-customer rows count only in the denominator.
     """
+    checkpoint_root(facts.sparkSession)
     counts = facts.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_rows"), F.sum("usd_amount").alias("__usd")
-    )
-    all_rows = facts.select(F.count(F.lit(1))).scalar()
+    ).checkpoint()
+    all_rows = counts.agg(F.sum("order_rows")).first()[0] or 0
     top = counts.where(F.col("customer_id").isNotNull()).orderBy(
         F.col("order_rows").desc(), F.col("customer_id").asc()
     ).limit(k)
