@@ -99,29 +99,40 @@ def require_valid_schemas(tables: RawTables) -> None:
 
 
 def row_count_audit(tables: RawTables) -> DataFrame:
-    """Rows in, out and removed at each extract and transform stage, computed in one Spark job."""
-
-    def stage(name: str, rows_in: DataFrame, rows_out: DataFrame) -> DataFrame:
-        counted_in = rows_in.agg(F.count(F.lit(1)).alias("rows_in"))
-        if rows_out is rows_in:
-            counted_out = F.col("rows_in")
-        else:
-            counted_out = rows_out.select(F.count(F.lit(1))).scalar()
-        return counted_in.select(
-            F.lit(name).alias("stage"), "rows_in", counted_out.alias("rows_out")
-        ).withColumn("rows_removed", F.col("rows_in") - F.col("rows_out"))
+    """Rows in, out and removed at each extract and transform stage, computed in one Spark job.
 
+    Every table is counted once as a one-row aggregate tagged with its name;
+    the union of those counts is matched to each stage's input and output and
+    grouped by stage, so all five stages come out of one job.
+    """
+    counted = {
+        "customers": tables.customers,
+        "orders": tables.orders,
+        "rates": tables.rates,
+        "clean_customers": cust.clean_customers(tables.customers),
+        "clean_orders": ords.clean_orders(tables.orders, tables.rates),
+    }
     stages = [
-        stage("extract_customers", tables.customers, tables.customers),
-        stage("extract_orders", tables.orders, tables.orders),
-        stage("extract_rates", tables.rates, tables.rates),
-        stage("transform_customers", tables.customers, cust.clean_customers(tables.customers)),
-        stage("transform_orders", tables.orders, ords.clean_orders(tables.orders, tables.rates)),
+        ("extract_customers", "customers", "customers"),
+        ("extract_orders", "orders", "orders"),
+        ("extract_rates", "rates", "rates"),
+        ("transform_customers", "customers", "clean_customers"),
+        ("transform_orders", "orders", "clean_orders"),
     ]
-    out = stages[0]
-    for s in stages[1:]:
-        out = out.unionByName(s)
-    return out
+    totals = None
+    for name, df in counted.items():
+        part = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("source"), "n")
+        totals = part if totals is None else totals.unionByName(part)
+    wanted = tables.customers.sparkSession.createDataFrame(
+        [(stage, source, side) for stage, into, out in stages for source, side in ((into, "in"), (out, "out"))],
+        "stage string, source string, side string",
+    )
+    joined = totals.join(F.broadcast(wanted), "source")
+    audit = joined.groupBy("stage").agg(
+        F.max(F.when(F.col("side") == "in", F.col("n"))).alias("rows_in"),
+        F.max(F.when(F.col("side") == "out", F.col("n"))).alias("rows_out"),
+    )
+    return audit.select("stage", "rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("rows_removed"))
 
 
 def etl_full_refresh(
@@ -152,6 +163,7 @@ def etl_full_refresh(
     return audit, outcomes_frame(spark, outcomes)
 
 
+# The check identifiers reported with each check, and the query each one runs.
 QUALITY_CHECKS = [
     ("C1", "dq_duplicate_customers"),
     ("C2", "dq_missing_contact"),

@@ -126,26 +126,31 @@ def clv_forecast(
 ) -> DataFrame:
     """Predict each customer's US-dollar spend in the year from ``cutoff``.
 
-    Trains a gradient-boosted regressor (absolute loss) on the year before:
-    features from rows before ``cutoff`` minus one year, label the spend in
-    that year. Scores features from rows before ``cutoff``. Predictions are
-    clamped at zero.
+    A gradient-boosted regressor learns on the year before: features from
+    rows before ``cutoff`` minus one year, target the spend in the following
+    year. Spend is heavy-tailed (a few orders are thousands of times the
+    typical one), so the model fits ``log1p`` of the spend and the forecast
+    is mapped back with ``expm1``: the trees then aim at a typical customer's
+    spend instead of chasing the mean of the rare giant orders, which is what
+    keeps the absolute error low. Scores features from rows before ``cutoff``.
+    Predictions are clamped at zero.
     """
     dated = _dated_customer_facts(dim, facts)
     train_cutoff = horizon_start or _shift_months(cutoff, -12)
     train_x = _history_features(dated, train_cutoff)
     train_y = _spend_between(dated, train_cutoff, cutoff, "label")
-    train = train_x.join(train_y, "customer_id", "left").fillna(0.0, subset=["label"])
-    assembler = VectorAssembler(inputCols=_HISTORY_COLUMNS, outputCol=_FEATURES)
-    gbt = GBTRegressor(
-        featuresCol=_FEATURES, labelCol="label", lossType="absolute", maxIter=40, maxDepth=4, seed=seed
+    train = (
+        train_x.join(train_y, "customer_id", "left")
+        .fillna(0.0, subset=["label"])
+        .withColumn("__log_label", F.log1p(F.greatest(F.col("label"), F.lit(0.0))))
     )
+    assembler = VectorAssembler(inputCols=_HISTORY_COLUMNS, outputCol=_FEATURES)
+    gbt = GBTRegressor(featuresCol=_FEATURES, labelCol="__log_label", maxIter=40, maxDepth=4, seed=seed)
     model = Pipeline(stages=[assembler, gbt]).fit(train)
     scoring = _history_features(dated, cutoff)
     scored = model.transform(scoring)
-    return scored.select(
-        "customer_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_usd_2024")
-    )
+    forecast = F.greatest(F.expm1(F.col("prediction")), F.lit(0.0))
+    return scored.select("customer_id", forecast.alias("predicted_usd_2024"))
 
 
 def churn_prediction(

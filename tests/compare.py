@@ -33,7 +33,7 @@ def duckdb_result(folder: str, sql: str) -> Result:
     return Result(columns, cur.fetchall())
 
 
-def _norm(v):
+def norm_value(v):
     if v is None:
         return (0, "")
     if isinstance(v, float):
@@ -53,7 +53,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return (2, float(v))
     if hasattr(v, "item"):
-        return _norm(v.item())
+        return norm_value(v.item())
     if isinstance(v, bool):
         return (4, int(v))
     if isinstance(v, int):
@@ -62,7 +62,7 @@ def _norm(v):
 
 
 def _rows(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in rec) for rec in rows]
+    out = [tuple(norm_value(v) for v in rec) for rec in rows]
     return sorted(out, key=lambda r: tuple((k, str(x)) for k, x in r))
 
 
