@@ -139,6 +139,15 @@ def dq_rate_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.dq_rate_gaps(_tables(spark, source_dir).rates)
 
 
+def dq_currency_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return quality.dq_currency_variants(t.orders, t.rates)
+
+
+def dq_customer_field_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_customer_field_conflicts(_tables(spark, source_dir).customers)
+
+
 def order_defect_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return quality.order_defect_flags(t.orders, t.customers, t.rates)

@@ -1,0 +1,112 @@
+"""Quality checks on small hand-built tables with the awkward rows the raw extracts contain."""
+
+from datetime import datetime
+
+from pyspark.sql import types as T
+
+from ledgerwise.operators import quality
+
+ORDERS = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("order_date", T.StringType()),
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("ingested_at", T.TimestampType()),
+    ]
+)
+RATES = T.StructType(
+    [
+        T.StructField("currency", T.StringType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("rate_to_usd", T.DoubleType()),
+    ]
+)
+CUSTOMERS = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("full_name", T.StringType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("phone", T.StringType()),
+        T.StructField("signup_date", T.StringType()),
+        T.StructField("ingested_at", T.TimestampType()),
+    ]
+)
+AT = datetime(2024, 1, 2, 3, 4, 5)
+
+
+def _order(order_id, amount, currency):
+    return (order_id, 1, "2024-01-01", amount, currency, "COMPLETED", AT)
+
+
+def test_currency_variants_name_the_intended_code(spark):
+    orders = spark.createDataFrame(
+        [
+            _order(1, 10.0, "EUR"),
+            _order(2, 20.0, "eur"),
+            _order(3, -5.0, "eur"),
+            _order(4, float("nan"), "eur"),
+            _order(5, 7.5, " GBP"),
+            _order(6, 3.0, "US$"),
+            _order(7, 4.0, "usd "),
+            _order(8, 1.0, None),
+            _order(9, 1.0, ""),
+            _order(10, 1.0, "   "),
+            _order(11, 1.0, "\t"),
+            _order(12, None, "chf"),
+        ],
+        ORDERS,
+    )
+    rates = spark.createDataFrame(
+        [("EUR", "2024-01-01", 1.1), ("GBP", "2024-01-01", 1.3), (None, "2024-01-01", 2.0)], RATES
+    )
+    got = [tuple(r) for r in quality.dq_currency_variants(orders, rates).collect()]
+    assert got == [
+        ("eur", "EUR", True, 3, 1, 20.0),
+        ("\t", None, False, 1, 1, 1.0),
+        (" GBP", "GBP", True, 1, 1, 7.5),
+        ("US$", None, False, 1, 1, 3.0),
+        ("chf", "CHF", False, 1, 0, 0.0),
+        ("usd ", "USD", True, 1, 1, 4.0),
+    ]
+
+
+def test_currency_variants_empty_when_every_code_is_clean(spark):
+    orders = spark.createDataFrame([_order(1, 10.0, "EUR"), _order(2, 5.0, "USD")], ORDERS)
+    rates = spark.createDataFrame([("EUR", "2024-01-01", 1.1)], RATES)
+    assert quality.dq_currency_variants(orders, rates).count() == 0
+
+
+def test_field_conflicts_flag_each_changed_field(spark):
+    later = datetime(2024, 2, 1)
+    # Names, emails and phones are made up for the test.
+    customers = spark.createDataFrame(
+        [
+            # Exact copies and a re-extraction with equal fields: no conflict.
+            (1, "Ann", "a@x.io", "555", "2020-01-01", AT),
+            (1, "Ann", "a@x.io", "555", "2020-01-01", AT),
+            (1, "Ann", "a@x.io", "555", "2020-01-01", later),
+            # A missing email next to a present one, and a new phone.
+            (2, "Bob", None, "555", "2020-01-01", AT),
+            (2, "Bob", "b@x.io", "556", "2020-01-01", later),
+            # Padding and case count as changes; both signup dates missing does not.
+            (3, "Cy", "c@x.io", None, None, AT),
+            (3, "Cy ", "C@x.io", None, None, later),
+            # A single record.
+            (4, "Di", "d@x.io", "1", "2021-05-05", AT),
+        ],
+        CUSTOMERS,
+    )
+    got = [tuple(r) for r in quality.dq_customer_field_conflicts(customers).collect()]
+    assert got == [
+        (2, 2, False, True, True, False, 2),
+        (3, 2, True, True, False, False, 2),
+    ]
+
+
+def test_field_conflicts_tell_null_from_empty(spark):
+    customers = spark.createDataFrame([(9, None, None, None, None, AT), (9, "", None, None, None, AT)], CUSTOMERS)
+    (row,) = quality.dq_customer_field_conflicts(customers).collect()
+    assert row.full_name_differs and row.fields_differing == 1 and row.distinct_records == 2
