@@ -398,19 +398,33 @@ def signup_to_first_order(dim: DataFrame, facts: DataFrame) -> DataFrame:
 def rolling_7day_buyers(facts: DataFrame, window_days: int = 7) -> DataFrame:
     """Distinct buyers per order day and over that day and the six days before it.
 
-    Each distinct (customer, day) pair is spread over the ``window_days`` days
-    whose trailing window contains it, so the count is a plain grouped count
-    with no unbounded window.
+    A customer enters the trailing window of day D when they ordered on some
+    day in ``[D - 6, D]``. Each distinct (customer, day) pair therefore counts
+    for the days from ``max(day, previous_day + 7)`` to ``day + 6``, where
+    ``previous_day`` is the customer's previous order day: earlier days are
+    already covered by that previous pair. Finding it is a window over one
+    customer's distinct order days, bounded by the calendar, not by order
+    volume. The spread rows go straight into one grouped count that Spark
+    combines map-side, so no exploded row is ever shuffled or deduplicated.
     """
     pairs = _dated(facts).where(F.col("customer_id").isNotNull()).select("customer_id", "order_day").distinct()
-    per_day = pairs.groupBy("order_day").agg(F.count(F.lit(1)).alias("day_buyers"))
-    spread = pairs.select(
-        "customer_id",
-        F.explode(F.sequence(F.col("order_day"), F.date_add("order_day", window_days - 1))).alias("__covers"),
-    ).distinct()
-    trailing = spread.groupBy(F.col("__covers").alias("order_day")).agg(F.count(F.lit(1)).alias("buyers_7d"))
-    joined = per_day.join(trailing, "order_day", "inner")
-    return joined.select(
+    by_customer = Window.partitionBy("customer_id").orderBy("order_day")
+    with_previous = pairs.withColumn("__previous", F.lag("order_day").over(by_customer))
+    covers = F.explode(F.sequence(F.col("order_day"), F.date_add("order_day", window_days - 1)))
+    spread = with_previous.select("order_day", "__previous", covers.alias("__covers"))
+    newly_counted = F.col("__previous").isNull() | (
+        F.col("__covers") >= F.date_add("__previous", window_days)
+    )
+    own_day = F.col("__covers") == F.col("order_day")
+    counts = (
+        spread.where(newly_counted | own_day)
+        .groupBy(F.col("__covers").alias("order_day"))
+        .agg(
+            F.count(F.when(own_day, F.lit(1))).alias("day_buyers"),
+            F.count(F.when(newly_counted, F.lit(1))).alias("buyers_7d"),
+        )
+    )
+    return counts.where(F.col("day_buyers") > 0).select(
         F.date_format("order_day", "yyyy-MM-dd").alias("order_day"), "day_buyers", "buyers_7d"
     )
 
