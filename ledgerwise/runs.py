@@ -266,6 +266,11 @@ def as_of_rate_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     return rate_ops.as_of_rate_conversion(ords.filter_invalid_orders(t.orders), t.rates)
 
 
+def normalized_rate_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rate_ops.normalized_rate_conversion(t.orders, t.rates)
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_distinct_customers_by_month(clean_orders(spark, source_dir))
 

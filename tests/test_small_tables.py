@@ -1,10 +1,11 @@
-"""Quality checks on small hand-built tables with the awkward rows the raw extracts contain."""
+"""Quality checks and rate normalization on small hand-built tables with the awkward rows of raw extracts."""
 
 from datetime import datetime
 
 from pyspark.sql import types as T
 
 from ledgerwise.operators import quality
+from ledgerwise.operators.rates import normalized_rate_conversion
 
 ORDERS = T.StructType(
     [
@@ -110,3 +111,41 @@ def test_field_conflicts_tell_null_from_empty(spark):
     customers = spark.createDataFrame([(9, None, None, None, None, AT), (9, "", None, None, None, AT)], CUSTOMERS)
     (row,) = quality.dq_customer_field_conflicts(customers).collect()
     assert row.full_name_differs and row.fields_differing == 1 and row.distinct_records == 2
+
+
+def test_normalized_rates_recover_spelling_and_day_variants(spark):
+    orders = spark.createDataFrame(
+        [
+            (1, 1, "2024-01-01", 100.0, "EUR", "COMPLETED", AT),
+            (2, 1, "2024-01-01", 100.0, "eur", "COMPLETED", AT),
+            (3, 1, "2024/01/01", 10.0, " EUR", "COMPLETED", AT),
+            (4, 1, "2024-01-02", 50.0, "GBP", "COMPLETED", AT),
+            (5, 1, "2024-01-01", 7.0, "USD", "COMPLETED", AT),
+            (6, 1, "2024-01-01", 3.0, None, "COMPLETED", AT),
+            (7, 1, "2024-01-01", 2.0, "  ", "COMPLETED", AT),
+            (8, 1, "2024-01-01", -9.0, "eur", "SYSTEM_ERROR", AT),
+        ],
+        ORDERS,
+    )
+    rates = spark.createDataFrame(
+        [
+            ("EUR", "2024-01-01", 1.1),
+            ("EUR", "2024-01-01", 1.3),
+            ("gbp", "2024-01-02", 1.25),
+            ("GBP", "2024-01-03", float("nan")),
+            (None, "2024-01-01", 5.0),
+        ],
+        RATES,
+    )
+    got = {r.currency_code: r.asDict() for r in normalized_rate_conversion(orders, rates).collect()}
+    assert set(got) == {None, "EUR", "GBP", "USD"}
+    eur = got["EUR"]
+    # Duplicate quotes count once, at their mean of 1.2.
+    assert (eur["valid_orders"], eur["exact_fallback_rows"], eur["normalized_fallback_rows"]) == (3, 2, 0)
+    assert eur["usd_exact"] == 120.0 + 100.0 + 10.0
+    assert eur["usd_normalized"] == 120.0 + 120.0 + 12.0
+    assert eur["usd_recovered"] == 22.0
+    gbp = got["GBP"]
+    assert (gbp["exact_fallback_rows"], gbp["usd_exact"], gbp["usd_normalized"]) == (1, 50.0, 62.5)
+    assert (got["USD"]["exact_fallback_rows"], got["USD"]["usd_exact"]) == (0, 7.0)
+    assert (got[None]["valid_orders"], got[None]["normalized_fallback_rows"], got[None]["usd_normalized"]) == (2, 2, 5.0)
