@@ -148,6 +148,10 @@ def dq_customer_field_conflicts(spark: SparkSession, source_dir: str) -> DataFra
     return quality.dq_customer_field_conflicts(_tables(spark, source_dir).customers)
 
 
+def order_correction_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_correction_audit(_tables(spark, source_dir).orders)
+
+
 def order_defect_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return quality.order_defect_flags(t.orders, t.customers, t.rates)

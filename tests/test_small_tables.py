@@ -149,3 +149,34 @@ def test_normalized_rates_recover_spelling_and_day_variants(spark):
     assert (gbp["exact_fallback_rows"], gbp["usd_exact"], gbp["usd_normalized"]) == (1, 50.0, 62.5)
     assert (got["USD"]["exact_fallback_rows"], got["USD"]["usd_exact"]) == (0, 7.0)
     assert (got[None]["valid_orders"], got[None]["normalized_fallback_rows"], got[None]["usd_normalized"]) == (2, 2, 5.0)
+
+
+def test_order_corrections_compare_first_and_latest_versions(spark):
+    def row(order_id, when, order_date, amount, status):
+        return (order_id, 1, order_date, amount, "USD", status, when)
+
+    d0, d3, d10 = datetime(2024, 1, 2), datetime(2024, 1, 5, 12), datetime(2024, 1, 12, 1)
+    orders = spark.createDataFrame(
+        [
+            # Copies only: not a correction.
+            row(1, d0, "2024-01-01", 5.0, "PENDING"),
+            row(1, d0, "2024-01-01", 5.0, "PENDING"),
+            # Copies of the first version, then an amount and status correction.
+            row(2, d0, "2024-01-01", 10.0, "PENDING"),
+            row(2, d0, "2024-01-01", 10.0, "PENDING"),
+            row(2, d3, "2024-01-01", 12.5, "COMPLETED"),
+            row(2, d10, "2024-01-01", 11.0, "SHIPPED"),
+            # NaN stays NaN and NULL status gains a value; the day moves.
+            row(3, d0, "2024/01/31", float("nan"), None),
+            row(3, d3, "2024-02-01", float("nan"), "COMPLETED"),
+            # An amount appears where it was missing; the date does not parse.
+            row(4, d0, "not-a-date", None, "PENDING"),
+            row(4, d10, "not-a-date", 4.0, "PENDING"),
+        ],
+        ORDERS,
+    )
+    got = [tuple(r) for r in quality.order_correction_audit(orders).collect()]
+    assert got == [
+        (None, 1, 1, 0, 0, None, 10),
+        ("2024-01", 2, 1, 2, 1, 1.0, 10),
+    ]
