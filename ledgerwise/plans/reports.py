@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions import (
+    BASE_CURRENCY,
     PLACEHOLDER_EMAIL,
     cohort_of,
     days_late,
@@ -179,6 +180,34 @@ def usd_conversion_reconciliation(orders: DataFrame, rates: DataFrame) -> DataFr
     )
 
 
+def fx_fallback_exposure_by_month(orders: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
+    """Per order month and recorded currency, valid orders valued at the fallback rate for want of a quote.
+
+    Only currencies other than the base need a rate, so base-currency orders
+    are left out; a missing currency counts as its own group. The rate match is
+    the fact table's exact-day join, so the figures are the error carried into
+    lifetime values: ``fallback_local_amount`` is the local amount that was
+    counted as US dollars one to one. The orders are never shuffled before
+    they are reduced to partial counts per month and currency.
+    """
+    foreign = filter_invalid_orders(orders).where(~F.col("currency").eqNullSafe(F.lit(base)))
+    rated = attach_exchange_rate(foreign, rates, "__rate", fallback_flag="__fallback")
+    fell_back = F.col("__fallback")
+    month = F.date_format(order_day("order_date"), "yyyy-MM")
+    return (
+        rated.groupBy(month.alias("order_month"), "currency")
+        .agg(
+            F.count(F.lit(1)).alias("valid_rows"),
+            F.count(F.when(fell_back, F.lit(1))).alias("fallback_rows"),
+            F.round(F.coalesce(F.sum(F.when(fell_back, F.col("total_amount"))), F.lit(0.0)), 2).alias(
+                "fallback_local_amount"
+            ),
+        )
+        .withColumn("fallback_share", F.col("fallback_rows") / F.col("valid_rows"))
+        .orderBy(F.col("order_month").asc_nulls_first(), F.col("currency").asc_nulls_first())
+    )
+
+
 def status_summary(orders: DataFrame, facts: DataFrame) -> DataFrame:
     """Raw rows, valid rows and US-dollar value per status, spelling variants merged.
 
@@ -562,6 +591,19 @@ FROM ({FILTER_INVALID_ORDERS_SQL}) o LEFT JOIN exchange_rates r
 GROUP BY o.currency
 """
 
+FX_FALLBACK_EXPOSURE_BY_MONTH_SQL = f"""
+WITH rated AS (
+  SELECT o.order_date, o.currency, o.total_amount, r.rate_to_usd IS NULL OR isnan(r.rate_to_usd) AS fell_back
+  FROM ({FILTER_INVALID_ORDERS_SQL}) o LEFT JOIN exchange_rates r
+    ON o.currency IS NOT DISTINCT FROM r.currency AND o.order_date IS NOT DISTINCT FROM r.date
+  WHERE o.currency IS DISTINCT FROM 'USD')
+SELECT strftime({order_day_sql("order_date")}, '%Y-%m') AS order_month, currency, count(*) AS valid_rows,
+       count(*) FILTER (WHERE fell_back) AS fallback_rows,
+       round(coalesce(sum(total_amount) FILTER (WHERE fell_back), 0.0), 2) AS fallback_local_amount,
+       count(*) FILTER (WHERE fell_back) / count(*) AS fallback_share
+FROM rated GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
 _STATUS_KEY_SQL = "upper(regexp_replace(status, '^[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x85\\p{Z}]+|[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x85\\p{Z}]+$', '', 'g'))"
 
 STATUS_SUMMARY_SQL = (

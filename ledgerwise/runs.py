@@ -197,6 +197,11 @@ def usd_conversion_reconciliation(spark: SparkSession, source_dir: str) -> DataF
     return reports.usd_conversion_reconciliation(t.orders, t.rates)
 
 
+def fx_fallback_exposure_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return reports.fx_fallback_exposure_by_month(t.orders, t.rates)
+
+
 def status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return reports.status_summary(t.orders, ords.clean_orders(t.orders, t.rates))

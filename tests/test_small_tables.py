@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from ledgerwise.operators import quality
 from ledgerwise.operators.rates import normalized_rate_conversion
+from ledgerwise.plans.reports import fx_fallback_exposure_by_month
 
 ORDERS = T.StructType(
     [
@@ -180,3 +181,36 @@ def test_order_corrections_compare_first_and_latest_versions(spark):
         (None, 1, 1, 0, 0, None, 10),
         ("2024-01", 2, 1, 2, 1, 1.0, 10),
     ]
+
+
+def test_fallback_exposure_counts_unquoted_foreign_orders(spark):
+    def row(order_id, order_date, amount, currency):
+        return (order_id, 1, order_date, amount, currency, "COMPLETED", AT)
+
+    orders = spark.createDataFrame(
+        [
+            row(1, "2024-01-01", 10.0, "EUR"),
+            row(2, "2024-01-02", 20.0, "EUR"),
+            row(3, "2024-01-03", 30.0, "EUR"),
+            row(4, "2024-01-01", 99.0, "USD"),
+            row(5, "2024-01-01", 5.0, None),
+            row(6, "2024-01-01", -5.0, "EUR"),
+            row(7, "bad-day", 7.0, "GBP"),
+        ],
+        ORDERS,
+    )
+    rates = spark.createDataFrame(
+        [
+            ("EUR", "2024-01-01", 1.1),
+            ("EUR", "2024-01-01", 1.1),
+            ("EUR", "2024-01-02", float("nan")),
+        ],
+        RATES,
+    )
+    got = [tuple(r) for r in fx_fallback_exposure_by_month(orders, rates).collect()]
+    # A duplicated quote doubles its order, as in the fact table.
+    assert got == [
+        (None, "GBP", 1, 1, 7.0, 1.0),
+        ("2024-01", None, 1, 1, 5.0, 1.0),
+        ("2024-01", "EUR", 4, 2, 50.0, 0.5),
+    ]
