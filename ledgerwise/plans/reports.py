@@ -180,6 +180,29 @@ def usd_conversion_reconciliation(orders: DataFrame, rates: DataFrame) -> DataFr
     )
 
 
+def status_variant_summary(orders: DataFrame) -> DataFrame:
+    """Every raw status spelling with the merged status it belongs to, and its raw and valid order rows.
+
+    The merged key is the one ``status_summary`` groups by: surrounding white
+    space removed, upper-cased. A spelling is canonical when it equals its
+    key; the others (``completed``, ``Completed ``) are the variants the merge
+    absorbs. One grouped count, combined map-side.
+    """
+    status = F.col("status")
+    key = F.upper(unicode_trim(status))
+    return (
+        orders.groupBy(key.alias("status_key"), status.alias("raw_status"))
+        .agg(
+            F.count(F.lit(1)).alias("raw_rows"),
+            F.count(F.when(is_valid_amount("total_amount"), F.lit(1))).alias("valid_rows"),
+        )
+        .withColumn("canonical", F.col("raw_status").eqNullSafe(F.col("status_key")))
+        .orderBy(
+            F.col("status_key").asc_nulls_first(), F.col("raw_rows").desc(), F.col("raw_status").asc_nulls_first()
+        )
+    )
+
+
 def fx_fallback_exposure_by_month(orders: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
     """Per order month and recorded currency, valid orders valued at the fallback rate for want of a quote.
 
@@ -606,6 +629,13 @@ FROM rated GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
 
 _STATUS_KEY_SQL = "upper(regexp_replace(status, '^[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x85\\p{Z}]+|[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x85\\p{Z}]+$', '', 'g'))"
 
+STATUS_VARIANT_SUMMARY_SQL = f"""
+SELECT {_STATUS_KEY_SQL} AS status_key, status AS raw_status, count(*) AS raw_rows,
+       count(*) FILTER (WHERE {valid_amount_sql("total_amount")}) AS valid_rows,
+       status IS NOT DISTINCT FROM {_STATUS_KEY_SQL} AS canonical
+FROM raw_orders GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 3 DESC, 2 NULLS FIRST
+"""
+
 STATUS_SUMMARY_SQL = (
     _BASE_SQL
     + f"""

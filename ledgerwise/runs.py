@@ -202,6 +202,10 @@ def fx_fallback_exposure_by_month(spark: SparkSession, source_dir: str) -> DataF
     return reports.fx_fallback_exposure_by_month(t.orders, t.rates)
 
 
+def status_variant_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.status_variant_summary(_tables(spark, source_dir).orders)
+
+
 def status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return reports.status_summary(t.orders, ords.clean_orders(t.orders, t.rates))

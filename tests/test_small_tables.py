@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from ledgerwise.operators import quality
 from ledgerwise.operators.rates import normalized_rate_conversion
-from ledgerwise.plans.reports import fx_fallback_exposure_by_month
+from ledgerwise.plans.reports import fx_fallback_exposure_by_month, status_variant_summary
 
 ORDERS = T.StructType(
     [
@@ -214,3 +214,30 @@ def test_fallback_exposure_counts_unquoted_foreign_orders(spark):
         ("2024-01", None, 1, 1, 5.0, 1.0),
         ("2024-01", "EUR", 4, 2, 50.0, 0.5),
     ]
+
+
+def test_status_variants_group_under_their_merged_status(spark):
+    def row(order_id, amount, status):
+        return (order_id, 1, "2024-01-01", amount, "USD", status, AT)
+
+    orders = spark.createDataFrame(
+        [
+            row(1, 5.0, "COMPLETED"),
+            row(2, 5.0, "COMPLETED"),
+            row(3, 5.0, "completed"),
+            row(4, -1.0, "Completed "),
+            row(5, 5.0, "\tCompleted"),
+            row(6, 5.0, None),
+            row(7, None, "PENDING"),
+        ],
+        ORDERS,
+    )
+    got = [tuple(r) for r in status_variant_summary(orders).collect()]
+    assert got == [
+        (None, None, 1, 1, True),
+        ("COMPLETED", "COMPLETED", 2, 2, True),
+        ("COMPLETED", "\tCompleted", 1, 1, False),
+        ("COMPLETED", "Completed ", 1, 0, False),
+        ("COMPLETED", "completed", 1, 1, False),
+        ("PENDING", "PENDING", 1, 0, True),
+    ]
