@@ -86,6 +86,38 @@ def clv_report(dim: DataFrame, facts: DataFrame) -> DataFrame:
     return clv_from_totals(dim, customer_totals(facts.where(F.col("customer_id").isNotNull())))
 
 
+def customer_merge_impact(clv: DataFrame, clusters: DataFrame) -> DataFrame:
+    """How each customer's lifetime value would change if ids sharing an email counted as one person.
+
+    ``clusters`` is the output of identity resolution (customer_id,
+    cluster_id, cluster_size). Only customers in clusters of two or more ids
+    are listed, each with its own order count and value and its cluster's
+    totals; ``value_change_usd`` is what merging would add to its value.
+    Cluster totals are partial aggregates; they are joined back with the
+    salted join, because one widely shared address can put many ids into a
+    single cluster.
+    """
+    shared = clusters.where(F.col("cluster_size") > 1)
+    members = clv.select("customer_id", "total_orders_placed", "lifetime_value_usd").join(
+        shared, "customer_id", "inner"
+    )
+    totals = members.groupBy("cluster_id").agg(
+        F.sum("total_orders_placed").alias("cluster_orders"),
+        F.sum("lifetime_value_usd").alias("__cluster_value"),
+    )
+    joined = skew_safe_join(members, totals, "cluster_id", "inner")
+    return joined.select(
+        "customer_id",
+        "cluster_id",
+        "cluster_size",
+        "total_orders_placed",
+        "lifetime_value_usd",
+        "cluster_orders",
+        F.round("__cluster_value", 2).alias("cluster_value_usd"),
+        F.round(F.col("__cluster_value") - F.col("lifetime_value_usd"), 2).alias("value_change_usd"),
+    ).orderBy("cluster_id", "customer_id")
+
+
 def clv_deciles(clv: DataFrame) -> DataFrame:
     """Lifetime-value decile of every customer, decile 1 holding the highest values.
 

@@ -308,6 +308,12 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
     return identity.customer_identity_resolution(_tables(spark, source_dir).customers)
 
 
+def customer_merge_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    clv = reports.clv_report(cust.clean_customers(t.customers), ords.clean_orders(t.orders, t.rates))
+    return reports.customer_merge_impact(clv, identity.customer_identity_resolution(t.customers))
+
+
 # --- Models ----------------------------------------------------------------------------
 
 

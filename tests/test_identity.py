@@ -4,6 +4,7 @@ import pytest
 
 from ledgerwise import runs
 from ledgerwise.operators.identity import customer_identity_resolution
+from ledgerwise.plans.reports import CLV_REPORT_SQL
 from tests.compare import duckdb_result
 
 
@@ -83,3 +84,27 @@ def test_case_padding_and_chains(spark):
         6: (6, 2),
         7: (6, 2),
     }
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_merge_impact_matches_union_find_and_clv(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    records = duckdb_result(source, "SELECT customer_id, email FROM raw_customers").rows
+    clusters = _union_find_clusters(records)
+    clv = {r[0]: (r[2], r[3]) for r in duckdb_result(source, CLV_REPORT_SQL).rows}
+    cluster_totals: dict[int, tuple[int, float]] = {}
+    for cid, (cluster, size) in clusters.items():
+        if size > 1:
+            orders, value = cluster_totals.get(cluster, (0, 0.0))
+            cluster_totals[cluster] = (orders + clv[cid][0], value + clv[cid][1])
+    got = runs.customer_merge_impact(spark, source).collect()
+    assert [(r.cluster_id, r.customer_id) for r in got] == sorted(
+        (cluster, cid) for cid, (cluster, size) in clusters.items() if size > 1
+    )
+    for r in got:
+        orders, value = cluster_totals[r.cluster_id]
+        assert r.cluster_size == clusters[r.customer_id][1]
+        assert (r.total_orders_placed, r.lifetime_value_usd) == pytest.approx(clv[r.customer_id])
+        assert r.cluster_orders == orders
+        assert r.cluster_value_usd == pytest.approx(round(value, 2), abs=0.005)
+        assert r.value_change_usd == pytest.approx(round(value - clv[r.customer_id][1], 2), abs=0.005)
