@@ -1,8 +1,9 @@
 """Spark session settings and shared storage locations.
 
 ``build_session`` creates a session with the settings the jobs rely on: UTC
-session time, adaptive query execution with skew-join splitting, and a shuffle
-partition count sized for the cluster. On a cluster, pass the shared checkpoint
+session time, adaptive query execution with skew-join splitting, scan and
+shuffle partition sizes, and a shuffle partition count sized for the input
+(``shuffle_partitions_for``). On a cluster, pass the shared checkpoint
 folder through ``spark.checkpoint.dir``; jobs write intermediate tables and
 their default outputs below it.
 """
@@ -18,9 +19,31 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions that AQE coalesces towards, and the split size of
+    # Parquet scans: large enough that a 100 TB scan is not a million tasks,
+    # small enough that a task's input fits comfortably in executor memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Bytes of raw input per initial shuffle partition that ``shuffle_partitions_for`` aims at.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 1024 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, total_cores: int) -> int:
+    """An initial ``spark.sql.shuffle.partitions`` for jobs over ``input_bytes`` of raw tables.
+
+    Scans prune columns and most shuffles carry partial aggregates, so one
+    partition per GiB of raw input keeps shuffle partitions near the
+    advisory size, and AQE coalesces the small ones. The count stays between
+    two and a hundred waves of the cluster's cores, so small inputs still use
+    every core and huge ones do not multiply shuffle blocks without bound:
+    100 TB on 8,000 cores gives about 93,000 partitions.
+    """
+    wanted = -(-int(input_bytes) // INPUT_BYTES_PER_SHUFFLE_PARTITION)
+    return min(max(wanted, 2 * total_cores), 100 * total_cores)
+
 
 def build_session(
     app_name: str = "ledgerwise",
