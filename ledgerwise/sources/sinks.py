@@ -29,7 +29,12 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# On reading, a quoted empty field comes back as this one-character marker, so
+# that it stays apart from NULL (an unquoted empty field); ``read_csv_export``
+# turns the marker back into ''. Only a value made of exactly one NUL
+# character would be mistaken for it.
+_EMPTY_MARKER = "\u0000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARKER, "multiLine": "true", "mode": "FAILFAST"}
 
 LOAD_SCHEMA = StructType([StructField("table_name", StringType()), StructField("rows_written", LongType())])
 FALLBACK_SCHEMA = StructType(
@@ -100,7 +105,14 @@ def csv_destination(folder: str, name: str) -> Destination:
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV export back with the same settings and an explicit schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    restored = [
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*restored)
 
 
 @dataclass
