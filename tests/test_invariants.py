@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwise import runs
 from ledgerwise.operators import customers as cust
 from ledgerwise.operators import orders as ords
 from ledgerwise.operators import quality
@@ -77,3 +78,24 @@ def test_rates_are_broadcast_and_orders_not_shuffled(tables):
 def test_customer_cleaning_shuffles_once(tables):
     plan = _plan(cust.clean_customers(tables.customers))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+DIAGNOSTICS = [
+    "dq_duplicate_customers",
+    "dq_missing_contact",
+    "dq_phone_format",
+    "dq_invalid_amounts",
+    "dq_missing_currency",
+    "dq_missing_rates",
+    "dq_orphan_orders",
+    "dq_duplicate_orders",
+    "dq_duplicate_rate_keys",
+    "dq_rate_gaps",
+    "dq_currency_variants",
+    "dq_customer_field_conflicts",
+]
+
+
+@pytest.mark.parametrize("name", DIAGNOSTICS)
+def test_every_diagnostic_finds_rows_in_the_raw_tables(spark, data_root, name):
+    assert getattr(runs, name)(spark, f"{data_root}/sf0.001").count() > 0
