@@ -25,6 +25,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (one key per order id for first-occurrence counting)
+    # outgrows executor memory on large histories; RocksDB keeps it on the
+    # executors' disks and checkpoints only changelogs. The provider and the
+    # number of state partitions are fixed by a query's first run.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Bytes of raw input per initial shuffle partition that ``shuffle_partitions_for`` aims at.

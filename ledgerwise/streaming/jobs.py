@@ -199,7 +199,14 @@ def start_dq_counts(
 def start_first_occurrences(
     spark: SparkSession, orders_landing: str, log: BatchLog, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Count, per UTC ingest day, the rows that are the first arrival of their order id."""
+    """Count, per UTC ingest day, the rows that are the first arrival of their order id.
+
+    A correction can arrive years after its order, so the deduplication state
+    has no watermark and keeps one key per order id ever seen. It is spread
+    over the state partitions by order id; run it with the RocksDB state store
+    of ``ledgerwise.session.RECOMMENDED_CONF`` so the state lives on executor
+    disks rather than in memory.
+    """
     stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA)
     firsts = stream.select("order_id", "ingested_at").dropDuplicates(["order_id"])
 
