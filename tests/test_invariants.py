@@ -99,3 +99,16 @@ DIAGNOSTICS = [
 @pytest.mark.parametrize("name", DIAGNOSTICS)
 def test_every_diagnostic_finds_rows_in_the_raw_tables(spark, data_root, name):
     assert getattr(runs, name)(spark, f"{data_root}/sf0.001").count() > 0
+
+
+def test_rolling_buyers_shuffle_pairs_and_day_counts_only(tables):
+    facts = ords.clean_orders(tables.orders, tables.rates)
+    plan = _plan(reports.rolling_7day_buyers(facts))
+    # Distinct (customer, day) pairs, the per-customer window, the per-day count.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "Join" not in plan
+
+
+def test_duplicate_orders_read_two_columns(tables):
+    plan = _plan(quality.dq_duplicate_orders(tables.orders))
+    assert "ReadSchema: struct<order_id:bigint,ingested_at:timestamp>" in plan
