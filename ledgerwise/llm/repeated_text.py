@@ -39,6 +39,12 @@ _FIELDS = np.dtype(
 )
 
 
+def _words(data: np.ndarray, beyond: int) -> np.ndarray:
+    """The eight bytes from each position on as one number; zeros follow the end, ``beyond`` positions far."""
+    padded = data.tobytes() + bytes(beyond + 8)
+    return np.ndarray((len(data) + beyond,), ">u8", padded, strides=(1,)).astype(np.uint64)
+
+
 def suffix_array(data: np.ndarray, depth: int = MATCH) -> np.ndarray:
     """Positions of ``data`` in the order of the suffixes that start there.
 
@@ -55,10 +61,7 @@ def suffix_array(data: np.ndarray, depth: int = MATCH) -> np.ndarray:
     smaller[turn == n - 1] = False
 
     # First stage: sort the suffixes smaller than their successors, eight bytes at a time.
-    padded = np.concatenate([data, np.zeros(depth + 16, dtype=np.uint8)])
-    words = np.zeros(n + depth + 8, dtype=np.uint64)
-    for k in range(8):
-        words = (words << np.uint64(8)) | padded[k : k + len(words)]
+    words = _words(data, depth + 8)
     direct = np.flatnonzero(smaller)
     direct = direct[np.argsort(words[direct], kind="stable")]
     same = np.append(words[direct][1:] == words[direct][:-1], False) if len(direct) else np.empty(0, dtype=bool)
@@ -99,12 +102,14 @@ def suffix_array(data: np.ndarray, depth: int = MATCH) -> np.ndarray:
 
 
 def shared_prefixes(data: np.ndarray, order: np.ndarray, length: int = MATCH) -> np.ndarray:
-    """For neighbours in ``order``: whether both suffixes start with the same ``length`` bytes."""
-    equal = np.ones(max(0, len(order) - 1), dtype=bool)
-    padded = np.concatenate([data, np.zeros(length, dtype=np.uint8)])
-    for k in range(length):
-        live = np.flatnonzero(equal) if k % 8 == 0 else live
-        equal[live] &= padded[order[1:][live] + k] == padded[order[:-1][live] + k]
+    """For neighbours in ``order``: whether both suffixes start with the same ``length`` (8 or more) bytes."""
+    words = _words(data, length)
+    first, second = order[:-1], order[1:]
+    live = np.arange(len(second))
+    for k in [*range(0, length - 7, 8), length - 8]:
+        live = live[words[first[live] + k] == words[second[live] + k]]
+    equal = np.zeros(len(second), dtype=bool)
+    equal[live] = True
     return equal
 
 
