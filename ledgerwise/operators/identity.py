@@ -1,10 +1,8 @@
 """Customer identity resolution: ids linked by shared email addresses, transitively.
 
-The ids and email keys form a bipartite graph; its connected components are
-found by iterative minimum-label propagation over the edge list. Every round
-is two grouped minimums and two equi-joins, and its result is checkpointed to
-the shared checkpoint folder so lineage stays short. No pairs of ids are ever
-formed, so a key shared by many ids costs one edge per id.
+Each id is linked to the smallest id that has the same email key, so a key shared
+by many ids costs one link per id and no pairs are formed. The clusters are the
+connected components of these links.
 """
 
 from __future__ import annotations
@@ -12,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.joins import hot_values, skew_safe_join
-from ledgerwise.session import checkpoint_root
+from ledgerwise.operators.components import connected_components
+from ledgerwise.operators.joins import skew_safe_join
 
 _UNICODE_TRIM = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
@@ -24,51 +22,20 @@ def email_key(email: Column) -> Column:
     return F.when(F.instr(key, "@") > 0, key)
 
 
-def connected_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    node: str = "customer_id",
-    via: str = "key",
-    max_rounds: int = 100,
-) -> DataFrame:
-    """Label each node with the smallest node id reachable through shared ``via`` values.
-
-    ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``via``.
-    Returns ``node`` and ``cluster_id``.
-    """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    edges = edges.select(node, via).distinct().checkpoint()
-    hot = hot_values(edges, via)
-    labels = nodes.select(node, F.col(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        via_min = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("via_label"))
-        proposed = skew_safe_join(edges, via_min, via, "inner", hot=hot).groupBy(node).agg(
-            F.min("via_label").alias("proposed")
-        )
-        updated = labels.join(proposed, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label")
-        )
-        updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "__old"), node).where(
-            F.col("label") < F.col("__old")
-        )
-        labels = updated
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "cluster_id")
-
-
 def customer_identity_resolution(customers: DataFrame) -> DataFrame:
     """Cluster customer ids whose records share an email key; cluster id is the smallest id in it."""
     nodes = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    edges = (
+    keyed = (
         customers.select("customer_id", email_key(F.col("email")).alias("key"))
         .where(F.col("key").isNotNull() & F.col("customer_id").isNotNull())
+        .distinct()
+    )
+    owners = keyed.groupBy("key").agg(F.min("customer_id").alias("owner"))
+    links = skew_safe_join(keyed, owners, "key", "inner").where("customer_id <> owner")
+    found = connected_components(links, "customer_id", "owner")
+    clusters = nodes.join(found.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("cluster_id")
     )
-    clusters = connected_components(nodes, edges)
     sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return skew_safe_join(clusters, sizes, "cluster_id", "inner").select(
         "customer_id", "cluster_id", "cluster_size"

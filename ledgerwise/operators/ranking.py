@@ -2,8 +2,9 @@
 
 ``global_position`` numbers the rows of a whole table in a sort order. It
 range-partitions by the sort key, sorts each partition, and adds to each row
-the number of rows in earlier partitions. The only single-task step works on
-one row per partition.
+the number of rows in earlier partitions. The partitioned rows are checkpointed
+first, since their sizes and their places must come from the same partitioning.
+The only single-task step works on one row per partition.
 
 ``exact_group_median`` finds the exact median of each group in a bounded
 amount of memory per task: an approximate quantile sketch brackets the median
@@ -16,6 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwise.operators.joins import bounded_broadcast
+from ledgerwise.session import checkpoint_root
+
 _MID = "__mid"
 _PID = "__pid"
 
@@ -33,12 +37,14 @@ def global_position(
     reproducible. ``total_out``, when given, also adds the table's row count.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parted = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_MID, F.monotonically_increasing_id())
         .withColumn(_PID, F.shiftright(F.col(_MID), 33))
+        .checkpoint()
     )
     sizes = parted.groupBy(_PID).agg(F.count(F.lit(1)).alias("__size"))
     earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
@@ -80,7 +86,7 @@ def exact_group_median(
     # below it share the key NULL, which sorts first, so the running count of
     # a bracket value is its rank in the whole group.
     counted = (
-        data.join(bracket, group, "inner")
+        data.join(bounded_broadcast(bracket, materialize=True), group, "inner")
         .where(F.col("__v") <= F.col("__hi"))
         .groupBy(*group, "__n", F.when(F.col("__v") >= F.col("__lo"), F.col("__v")).alias("__bv"))
         .agg(F.count(F.lit(1)).alias("__c"))

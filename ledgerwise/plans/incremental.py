@@ -105,7 +105,7 @@ def upsert_dim_customers(raw_customers: DataFrame, table: VersionedTable, cutoff
     parts = ingest_batches(raw_customers, cutoff, batches)
     for version, batch in enumerate(parts):
         table.merge(batch, version, merge_customers)
-    return dimension_view(table.read())
+    return dimension_view(table.read(len(parts) - 1))
 
 
 # --- Order facts --------------------------------------------------------------------
@@ -136,21 +136,27 @@ def upsert_fct_orders(
     for version, batch in enumerate(parts):
         records.merge(batch, version, merge_order_records)
         facts.write(clean_orders(records.read(version), rates), version)
-    return facts.read()
+    return facts.read(len(parts) - 1)
 
 
 # --- History and change log -----------------------------------------------------------
 
 
-def customer_scd2_history(raw_customers: DataFrame) -> DataFrame:
-    """One validity interval per distinct raw record, cleaned, in extraction order per customer."""
-    distinct = raw_customers.select(*CUSTOMER_COLUMNS).dropDuplicates(["customer_id", "ingested_at"])
-    cleaned = clean_customer_values(distinct)
-    w = Window.partitionBy("customer_id").orderBy("ingested_at")
-    history = cleaned.withColumn("valid_to", F.lead("ingested_at").over(w))
+def merge_history(base: DataFrame | None, batch_raw: DataFrame) -> DataFrame:
+    """Add raw customer records to a stored history; a newer record closes the interval before it.
+
+    One validity interval per distinct record, cleaned, in extraction order per customer. A
+    record that arrives late splits the interval it falls into, and one that is already there
+    changes nothing.
+    """
+    records = clean_customer_values(batch_raw.select(*CUSTOMER_COLUMNS)).withColumnRenamed("ingested_at", "valid_from")
+    if base is not None:
+        records = base.select(*records.columns).unionByName(records)
+    w = Window.partitionBy("customer_id").orderBy("valid_from")
+    history = records.dropDuplicates(["customer_id", "valid_from"]).withColumn("valid_to", F.lead("valid_from").over(w))
     return history.select(
         "customer_id",
-        F.col("ingested_at").alias("valid_from"),
+        "valid_from",
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
         "full_name",
@@ -160,6 +166,14 @@ def customer_scd2_history(raw_customers: DataFrame) -> DataFrame:
     )
 
 
+def maintain_scd2_history(raw_customers: DataFrame, table: VersionedTable, cutoff: str, batches: int = 3) -> DataFrame:
+    """Write the history of records before ``cutoff``, then merge later records in batches; returns the last version."""
+    parts = ingest_batches(raw_customers, cutoff, batches)
+    for version, batch in enumerate(parts):
+        table.merge(batch, version, merge_history)
+    return table.read(len(parts) - 1)
+
+
 def dimension_change_log(raw_customers: DataFrame, cutoff: str) -> DataFrame:
     """Customers added, or whose cleaned record changed, once records from ``cutoff`` on are included."""
     before = clean_customers(raw_customers.where(F.col("ingested_at") < F.to_timestamp(F.lit(cutoff))))

@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from ledgerwise.operators import customers as cust
 from ledgerwise.operators import orders as ords
 from ledgerwise.operators import quality
+from ledgerwise.operators.joins import bounded_broadcast
 from ledgerwise.functions.cleaning import order_day_sql
 from ledgerwise.operators.customers import CLEAN_CUSTOMERS_SQL
 from ledgerwise.operators.orders import CLEAN_ORDERS_SQL, with_order_month
@@ -220,8 +221,12 @@ def quarantine_orders(orders: DataFrame, accepted_dest: Destination, quarantine_
 
 def export_fct_by_month(spark: SparkSession, facts: DataFrame, path: str) -> DataFrame:
     """Write facts partitioned by order month and report rows and dollars per written partition."""
-    export_partitioned_by_month(with_order_month(facts), path)
-    written = spark.read.parquet(path)
+    monthly = with_order_month(facts)
+    export_partitioned_by_month(monthly, path)
+    months = monthly.select(F.col("order_month").cast("string").alias("__month")).distinct()
+    written = spark.read.parquet(path).withColumn("order_month", F.col("order_month").cast("string"))
+    # Months that an earlier export left in the folder are not part of this one.
+    written = written.join(bounded_broadcast(months), F.col("order_month").eqNullSafe(F.col("__month")), "left_semi")
     return written.groupBy(F.col("order_month").cast("string").alias("order_month")).agg(
         F.count(F.lit(1)).alias("rows"), F.round(F.sum("usd_amount"), 2).alias("usd_total")
     )

@@ -8,6 +8,8 @@ it in a new folder below the session's checkpoint root.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from ledgerwise.sources.sinks import Destination, load_replace as write_both, re
 
 # Extraction time that splits the initial load from the merged batches in the
 # incremental jobs; their results do not depend on it.
+_log = logging.getLogger(__name__)
+
 DEFAULT_CUTOFF = "2023-01-01 00:00:00"
 
 
@@ -352,7 +356,8 @@ def upsert_fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return incremental.customer_scd2_history(_tables(spark, source_dir).customers)
+    table = VersionedTable(spark, new_location(spark, "customer_history"))
+    return incremental.maintain_scd2_history(_tables(spark, source_dir).customers, table, DEFAULT_CUTOFF)
 
 
 def dimension_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,38 +372,56 @@ def extract_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_raw_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.validate_raw_schemas(_tables(spark, source_dir))
+    return jobs.validate_raw_schemas(read_raw_tables(spark, source_dir, check=False))
 
 
 def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.row_count_audit(_tables(spark, source_dir))
 
 
-def _output_destinations(spark: SparkSession) -> tuple[Destination, Destination]:
-    root = new_location(spark, "load")
+def _output_destinations(spark: SparkSession, output_dir: str | None) -> tuple[Destination, Destination]:
+    root = output_dir or new_location(spark, "load")
     return Destination(path=f"{root}/dim_customers"), Destination(path=f"{root}/fct_orders")
 
 
-def load_replace(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_replace(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace ``dim_customers`` and ``fct_orders`` in ``output_dir``, or in a new folder of the shared area."""
     dim, facts = _dim_and_facts(spark, source_dir)
-    dim_dest, facts_dest = _output_destinations(spark)
+    dim_dest, facts_dest = _output_destinations(spark, output_dir)
     return write_both(dim, facts, dim_dest, facts_dest)
 
 
-def etl_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim_dest, facts_dest = _output_destinations(spark)
-    audit, _ = jobs.etl_full_refresh(
-        _tables(spark, source_dir), dim_dest, facts_dest, new_location(spark, "csv_fallback")
-    )
+def etl_full_refresh(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Replace both cleaned tables in ``output_dir`` and return the audit counts.
+
+    If a write fails, both go to ``csv_dir`` as CSV. Either folder defaults to a new one in
+    the shared area. The log says where the tables are, and warns with the error when the
+    fallback was used.
+    """
+    dim_dest, facts_dest = _output_destinations(spark, output_dir)
+    csv_folder = csv_dir or new_location(spark, "csv_fallback")
+    audit, outcomes = jobs.etl_full_refresh(_tables(spark, source_dir), dim_dest, facts_dest, csv_folder)
+    places = {"dim_customers": dim_dest.path, "fct_orders": facts_dest.path}
+    for o in outcomes.collect():
+        if o.error:
+            _log.warning("%s: written as CSV under %s, because %s", o.table_name, csv_folder, o.error)
+        else:
+            _log.info("%s: %d rows written to %s", o.table_name, o.rows_written, places[o.table_name])
     return audit
 
 
-def data_quality_exploration(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.data_quality_exploration(_tables(spark, source_dir), new_location(spark, "quality_checks"))
+def data_quality_exploration(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save each check's rows below ``output_dir``, or a new folder of the shared area, and count them."""
+    folder = output_dir or new_location(spark, "quality_checks")
+    return jobs.data_quality_exploration(_tables(spark, source_dir), folder)
 
 
-def export_fct_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.export_fct_by_month(spark, clean_orders(spark, source_dir), new_location(spark, "fct_by_month"))
+def export_fct_by_month(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the facts by month to ``output_dir``, or a new folder of the shared area."""
+    folder = output_dir or new_location(spark, "fct_by_month")
+    return jobs.export_fct_by_month(spark, clean_orders(spark, source_dir), folder)
 
 
 def quarantine_invalid_orders(spark: SparkSession, source_dir: str) -> DataFrame:

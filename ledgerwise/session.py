@@ -24,9 +24,7 @@ RECOMMENDED_CONF = {
     # small enough that a task's input fits comfortably in executor memory.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Streaming state (one key per order id for first-occurrence counting)
-    # outgrows executor memory on large histories; RocksDB keeps it on the
+    # For streams of your own that keep state: RocksDB holds it on the
     # executors' disks and checkpoints only changelogs. The provider and the
     # number of state partitions are fixed by a query's first run.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -43,20 +43,22 @@ def extract_table(
     path: str,
     table: str,
     fmt: str = "parquet",
+    check: bool = True,
     **options: str,
 ) -> DataFrame:
-    """Read one raw table in full, checking that it exists and has its required columns.
+    """Read one raw table in full, checking that it exists and has its declared columns and types.
 
     ``table`` names which raw table this is (``raw_customers``, ``raw_orders``
     or ``exchange_rates``) and selects the required-column check. The stored
-    schema is kept, so extra columns pass through and types are as stored.
+    schema is kept, so extra columns pass through. With ``check`` off, a table of
+    any schema is read, for jobs that report on schemas.
     """
     if table not in DECLARED_SCHEMAS:
         raise ValueError(f"unknown raw table {table!r}")
     if not _exists(spark, path):
         raise SourceNotFound(f"source of {table} not found: {path}")
     df = spark.read.format(fmt).options(**options).load(path)
-    return require_columns(df, table)
+    return require_columns(df, table) if check else df
 
 
 def extract_catalog_table(spark: SparkSession, name: str, table: str) -> DataFrame:
@@ -75,12 +77,13 @@ class RawTables:
     rates: DataFrame
 
 
-def read_raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
+def read_raw_tables(spark: SparkSession, source_dir: str, check: bool = True) -> RawTables:
     """Read raw_customers, raw_orders and exchange_rates stored as Parquet under ``source_dir``."""
     return RawTables(
-        customers=extract_table(spark, table_path(source_dir, RAW_CUSTOMERS), RAW_CUSTOMERS),
-        orders=extract_table(spark, table_path(source_dir, RAW_ORDERS), RAW_ORDERS),
-        rates=extract_table(spark, table_path(source_dir, EXCHANGE_RATES), EXCHANGE_RATES),
+        *(
+            extract_table(spark, table_path(source_dir, name), name, check=check)
+            for name in (RAW_CUSTOMERS, RAW_ORDERS, EXCHANGE_RATES)
+        )
     )
 
 

@@ -98,8 +98,12 @@ def missing_columns(df: DataFrame, table: str) -> list[str]:
 
 
 def require_columns(df: DataFrame, table: str) -> DataFrame:
-    """Raise ``SchemaMismatch`` unless every required column of ``table`` is present."""
+    """Raise ``SchemaMismatch`` unless every required column of ``table`` is present with its declared type."""
     missing = missing_columns(df, table)
     if missing:
         raise SchemaMismatch(f"{table} lacks required column(s): {', '.join(missing)}")
+    found = column_types(df)
+    wrong = [f"{name} is {found[name]}, not {kind}" for name, kind in REQUIRED_COLUMNS[table] if found[name] != kind]
+    if wrong:
+        raise SchemaMismatch(f"{table} has column(s) of another type: {', '.join(wrong)}")
     return df

@@ -66,7 +66,8 @@ def write_replace(df: DataFrame, dest: Destination, partition_by: list[str] | No
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite").format(dest.fmt).options(**dest.options)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Static: partitions that are not written again must go, whatever the session prefers.
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     if dest.table:
         writer.saveAsTable(dest.table)
     elif dest.path:
@@ -161,11 +162,14 @@ def outcomes_frame(spark: SparkSession, outcomes: list[LoadOutcome]) -> DataFram
 def export_partitioned_by_month(facts: DataFrame, path: str, month: str = "order_month") -> int:
     """Write facts partitioned by ``month``, replacing only the months present in ``facts``.
 
-    Rows without a month go to Spark's default partition. Returns rows written.
+    Rows without a month go to Spark's default partition. Rows are brought together by
+    month first, so that each month gets few files; adaptive execution splits large months.
+    Returns rows written.
     """
     obs = Observation()
     (
-        facts.observe(obs, F.count(F.lit(1)).alias("rows"))
+        facts.hint("rebalance", F.col(month))
+        .observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(month)

@@ -9,8 +9,8 @@ a ``VersionedTable`` numbered by batch id, so a replayed batch replaces its own
 output instead of adding to it. Late rows are never dropped: no job relies on a
 watermark to expire state.
 
-Every ``start_*`` function returns the running ``StreamingQuery``; the
-``run_*`` helpers process everything available and return the result table.
+Every ``start_*`` function returns the running ``StreamingQuery``. Its ``max_files`` says how
+many landed files a micro-batch takes at most.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampType
 
 from ledgerwise.functions import BASE_CURRENCY, is_space_blank, is_valid_amount, order_day
 from ledgerwise.operators.joins import bounded_broadcast
@@ -30,13 +30,17 @@ from ledgerwise.sources.keyed_table import VersionedTable
 from ledgerwise.sources.schemas import RAW_CUSTOMERS_SCHEMA, RAW_ORDERS_SCHEMA
 
 
+# Landed files that one micro-batch takes at most, so that a backlog is read in parallel.
+FILES_PER_BATCH = 1000
+
+
 def read_landing(
-    spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, schema: StructType, max_files: int
 ) -> DataFrame:
     """A stream of the Parquet files landing in ``folder``, read with ``schema``."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", max_files)
         .parquet(folder)
     )
 
@@ -56,10 +60,11 @@ def _foreach(df: DataFrame, checkpoint: str, fn, trigger: dict | None = None) ->
 
 
 def start_clean_orders(
-    spark: SparkSession, orders_landing: str, rates: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, orders_landing: str, rates: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append valid orders, valued in US dollars, to a Parquet fact table as raw orders land."""
-    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA)
+    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA, max_files)
     facts = clean_orders(stream, rates)
     return _start(
         facts, checkpoint, path=sink, format="parquet", outputMode="append", trigger=trigger or {"availableNow": True}
@@ -73,9 +78,10 @@ def start_late_orders(
     checkpoint: str,
     threshold_days: int = 30,
     trigger: dict | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append raw orders that arrive more than ``threshold_days`` after their order day."""
-    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA)
+    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA, max_files)
     return _start(
         late_orders(stream, threshold_days),
         checkpoint,
@@ -90,14 +96,15 @@ def start_late_orders(
 
 
 def start_customer_upsert(
-    spark: SparkSession, customers_landing: str, table: VersionedTable, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, customers_landing: str, table: VersionedTable, checkpoint: str, trigger: dict | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Merge each micro-batch of raw customer records into the dimension, version = batch id."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id, merge_customers)
 
-    stream = read_landing(spark, customers_landing, RAW_CUSTOMERS_SCHEMA)
+    stream = read_landing(spark, customers_landing, RAW_CUSTOMERS_SCHEMA, max_files)
     return _foreach(stream, checkpoint, merge, trigger)
 
 
@@ -109,7 +116,8 @@ DAILY_PARTIAL_SCHEMA = StructType(
 
 
 def start_daily_revenue(
-    spark: SparkSession, orders_landing: str, rates: DataFrame, log: BatchLog, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, orders_landing: str, rates: DataFrame, log: BatchLog, checkpoint: str, trigger: dict | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Write per-batch order rows and dollars per order day; late orders update their own day."""
 
@@ -120,7 +128,7 @@ def start_daily_revenue(
         )
         log.write(partial, batch_id)
 
-    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA)
+    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA, max_files)
     return _foreach(stream, checkpoint, write_partial, trigger)
 
 
@@ -138,10 +146,11 @@ DQ_PARTIAL_SCHEMA = StructType(
         StructField("invalid_amounts", LongType()),
         StructField("missing_currency", LongType()),
         StructField("missing_rate", LongType()),
-        StructField("first_rows", LongType()),
     ]
 )
 
+FIRST_SEEN_SCHEMA = StructType([StructField("order_id", LongType()), StructField("first_at", TimestampType())])
+
 
 def utc_day(ts) -> F.Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
@@ -165,16 +174,11 @@ def _missing_rate_flag(orders: DataFrame, rates: DataFrame, base: str = BASE_CUR
 
 
 def start_dq_counts(
-    spark: SparkSession, orders_landing: str, rates: DataFrame, log: BatchLog, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, orders_landing: str, rates: DataFrame, log: BatchLog, checkpoint: str, trigger: dict | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Per-batch defect counts per UTC ingest day, with first occurrences of each order id.
-
-    The stream drops repeated order ids with Spark's deduplication state (rows
-    land in extraction order, so the first to arrive is the first extracted);
-    each batch's rows and first occurrences are counted in one pass by
-    marking which rows the deduplication kept.
-    """
-    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA)
+    """Log defect counts per UTC ingest day for each micro-batch."""
+    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA, max_files)
     flagged = _missing_rate_flag(stream, rates).select(
         "order_id",
         utc_day(F.col("ingested_at")).alias("ingest_day"),
@@ -189,7 +193,6 @@ def start_dq_counts(
             F.sum("__invalid").alias("invalid_amounts"),
             F.sum("__no_currency").alias("missing_currency"),
             F.sum("__no_rate").alias("missing_rate"),
-            F.lit(0).cast("long").alias("first_rows"),
         )
         log.write(partial, batch_id)
 
@@ -197,47 +200,35 @@ def start_dq_counts(
 
 
 def start_first_occurrences(
-    spark: SparkSession, orders_landing: str, log: BatchLog, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, orders_landing: str, log: BatchLog, checkpoint: str, trigger: dict | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Count, per UTC ingest day, the rows that are the first arrival of their order id.
+    """Log, for each micro-batch, when each of its order ids was first extracted.
 
-    A correction can arrive years after its order, so the deduplication state
-    has no watermark and keeps one key per order id ever seen. It is spread
-    over the state partitions by order id; run it with the RocksDB state store
-    of ``ledgerwise.session.RECOMMENDED_CONF`` so the state lives on executor
-    disks rather than in memory.
+    The log is combined on reading, so rows may arrive in any order, also years late, and the
+    stream itself keeps no state.
     """
-    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA)
-    firsts = stream.select("order_id", "ingested_at").dropDuplicates(["order_id"])
+    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA, max_files).select("order_id", "ingested_at")
 
     def write_partial(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(utc_day(F.col("ingested_at")).alias("ingest_day")).agg(
-            F.lit(0).cast("long").alias("rows"),
-            F.lit(0).cast("long").alias("invalid_amounts"),
-            F.lit(0).cast("long").alias("missing_currency"),
-            F.lit(0).cast("long").alias("missing_rate"),
-            F.count(F.lit(1)).alias("first_rows"),
-        )
-        log.write(partial, batch_id)
+        log.write(batch.groupBy("order_id").agg(F.min("ingested_at").alias("first_at")), batch_id)
 
-    return _foreach(firsts, checkpoint, write_partial, trigger)
+    return _foreach(stream, checkpoint, write_partial, trigger)
 
 
-def dq_counts_from_logs(*logs: BatchLog) -> DataFrame:
-    """Current defect counts per ingest day from the defect and first-occurrence logs."""
-    combined = logs[0].read()
-    for log in logs[1:]:
-        combined = combined.unionByName(log.read())
-    totals = combined.groupBy("ingest_day").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ["rows", "invalid_amounts", "missing_currency", "missing_rate", "first_rows"]]
+def dq_counts_from_logs(defects: BatchLog, firsts: BatchLog) -> DataFrame:
+    """Current defect counts per ingest day; rows beyond the first extraction of an order id are repeats."""
+    names = ["rows", "invalid_amounts", "missing_currency", "missing_rate"]
+    totals = defects.read().groupBy("ingest_day").agg(*[F.sum(c).cast("long").alias(c) for c in names])
+    first_days = (
+        firsts.read()
+        .groupBy("order_id")
+        .agg(F.min("first_at").alias("first_at"))
+        .groupBy(utc_day(F.col("first_at")).alias("ingest_day"))
+        .agg(F.count(F.lit(1)).alias("first_rows"))
     )
-    return totals.select(
-        "ingest_day",
-        "rows",
-        "invalid_amounts",
-        "missing_currency",
-        "missing_rate",
-        (F.col("rows") - F.col("first_rows")).alias("repeated_rows"),
+    return totals.join(first_days, "ingest_day", "left").select(
+        "ingest_day", *names, (F.col("rows") - F.coalesce("first_rows", F.lit(0))).alias("repeated_rows")
     )
 
 
@@ -247,7 +238,8 @@ CUSTOMER_PARTIAL_SCHEMA = StructType(
 
 
 def start_customer_order_totals(
-    spark: SparkSession, orders_landing: str, rates: DataFrame, log: BatchLog, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, orders_landing: str, rates: DataFrame, log: BatchLog, checkpoint: str, trigger: dict | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Per-batch fact rows and dollars per customer id from the order stream."""
 
@@ -258,7 +250,7 @@ def start_customer_order_totals(
         )
         log.write(partial, batch_id)
 
-    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA)
+    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA, max_files)
     return _foreach(stream, checkpoint, write_partial, trigger)
 
 
