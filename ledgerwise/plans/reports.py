@@ -558,6 +558,39 @@ def late_orders(orders: DataFrame, threshold_days: int = 30) -> DataFrame:
     )
 
 
+def late_order_value_impact(dim: DataFrame, facts: DataFrame, threshold_days: int = 30) -> DataFrame:
+    """Lifetime value that arrived more than ``threshold_days`` after its order day, per customer and cohort.
+
+    A report built soon after the order days would miss that part. Facts are totalled per customer
+    before the join; cohort rows sum their customers and have a NULL customer id.
+    """
+    day = order_day("order_date")
+    late = day.isNotNull() & (days_late(day, "ingested_at") > threshold_days)
+    totals = facts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.sum("usd_amount").alias("usd"),
+        F.sum(late.cast("long")).alias("late_rows"),
+        F.sum(F.when(late, F.col("usd_amount"))).alias("late_usd"),
+    )
+    customers = dim.select("customer_id", cohort_of("signup_date").alias("customer_cohort")).join(
+        totals, "customer_id", "left"
+    )
+    cohorts = customers.groupBy("customer_cohort").agg(*[F.sum(c).alias(c) for c in ("usd", "late_rows", "late_usd")])
+    both = customers.withColumn("level", F.lit("customer")).unionByName(
+        cohorts.withColumn("level", F.lit("cohort")).withColumn("customer_id", F.lit(None).cast("long"))
+    )
+    value = F.round(F.coalesce("usd", F.lit(0.0)), 2)
+    late_value = F.round(F.coalesce("late_usd", F.lit(0.0)), 2)
+    return both.select(
+        "level",
+        "customer_cohort",
+        "customer_id",
+        value.alias("lifetime_value_usd"),
+        F.coalesce("late_rows", F.lit(0)).alias("late_orders"),
+        late_value.alias("late_value_usd"),
+        F.when(value == 0, 0.0).otherwise(late_value / value).alias("late_share"),
+    )
+
+
 def daily_revenue(facts: DataFrame) -> DataFrame:
     """Per order day: fact rows and US-dollar total."""
     return _dated(facts).groupBy(F.date_format("order_day", "yyyy-MM-dd").alias("order_day")).agg(
@@ -583,6 +616,24 @@ FROM dim LEFT JOIN spent USING (customer_id) ORDER BY 4 DESC, 1
 """
 )
 
+LATE_ORDER_VALUE_IMPACT_SQL = (
+    _BASE_SQL
+    + """, marked AS (
+  SELECT customer_id, usd_amount, coalesce(date_diff('second', CAST(order_day AS TIMESTAMP),
+         ingested_at AT TIME ZONE 'UTC') // 86400 > 30, false) AS late FROM dated),
+customers AS (
+  SELECT dim.customer_id, dim.signup_date[1:7] AS cohort, ifnull(sum(usd_amount), 0) AS usd,
+         count(*) FILTER (WHERE late) AS n, ifnull(sum(usd_amount) FILTER (WHERE late), 0) AS late_usd
+  FROM dim LEFT JOIN marked USING (customer_id) GROUP BY ALL),
+levels AS (
+  SELECT 'customer' AS level, * FROM customers
+  UNION ALL SELECT 'cohort', NULL, cohort, sum(usd), sum(n), sum(late_usd) FROM customers GROUP BY cohort)
+SELECT level, cohort AS customer_cohort, customer_id, round(usd, 2) AS lifetime_value_usd, n AS late_orders,
+       round(late_usd, 2) AS late_value_usd,
+       CASE WHEN round(usd, 2) = 0 THEN 0 ELSE round(late_usd, 2) / round(usd, 2) END AS late_share FROM levels
+"""
+)
+
 _CLV_CTE = f"WITH clv AS ({CLV_REPORT_SQL})\n"
 
 CLV_DECILES_SQL = (

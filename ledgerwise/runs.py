@@ -300,6 +300,10 @@ def heavy_hitter_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.heavy_hitter_customers(clean_orders(spark, source_dir))
 
 
+def late_order_value_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_order_value_impact(*_dim_and_facts(spark, source_dir))
+
+
 def stratified_order_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.stratified_order_sample(clean_orders(spark, source_dir))
 
