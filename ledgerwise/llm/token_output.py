@@ -19,6 +19,7 @@ store that Spark can reach will do.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -164,7 +165,10 @@ class WordTokenizer:
         return np.array(self._ids, dtype=np.uint32)[places], counts
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
+@functools.cache
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps its words from one task to the next."""
+    return WordTokenizer(path)
 
 
 def _slabs(texts: list[str | None]):
@@ -178,7 +182,7 @@ def _slabs(texts: list[str | None]):
 
 def _encoded_records(path: str):
     def encode(batches):
-        tokenizer = _tokenizers.get(path) or _tokenizers.setdefault(path, WordTokenizer(path))
+        tokenizer = shared_tokenizer(path)
         bits = bits_for(tokenizer.vocabulary)
         part, record = TaskContext.get().partitionId(), 0
         docs, lengths, held, size = [], [], [], 0
