@@ -20,6 +20,7 @@ store that Spark can reach will do.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import zlib
@@ -40,6 +41,7 @@ END_ID = 0
 # Words kept with their ids between batches of a worker.
 CACHE_WORDS = 1_000_000
 _SLAB_CHARS = 1 << 21
+_WORDS_TOGETHER = 200
 
 RECORD_SCHEMA = (
     "part int, record int, bits int, doc_ids array<long>, doc_ends array<long>, block_offsets array<long>, packed binary"
@@ -114,6 +116,8 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self.vocabulary = self._tokenizer.get_vocab_size()
+        self._holds_space = np.zeros(self.vocabulary, dtype=bool)
+        self._holds_space[[n for token, n in self._tokenizer.get_vocab().items() if token[0] == "Ġ"]] = True
         self._clear()
 
     def _clear(self) -> None:
@@ -137,6 +141,28 @@ class WordTokenizer:
                 return False
         return not ("  " in text or text[0] == " " or text[-1] == " ")
 
+    def _stands_alone(self, piece: str) -> bool:
+        return piece[0] == self._first or " " in piece or piece[-1].isspace()
+
+    def _learn(self) -> None:
+        """Tokenise the new pieces. Plain words go together; each begins at the id that holds its space."""
+        texts, single = [], []
+        for alone, pieces in itertools.groupby(self._fresh, self._stands_alone):
+            if alone:
+                found = [p[1:] if p[0] == self._first else " " + p for p in pieces]
+            else:
+                found = [" " + " ".join(words) for words in itertools.batched(pieces, _WORDS_TOGETHER)]
+            texts.extend(found)
+            single.extend([alone] * len(found))
+        for alone, found in zip(single, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids, known = found.ids, len(self._ids)
+            if not alone:
+                starts = np.flatnonzero(self._holds_space[ids])
+                self._ends.extend((known + starts[1:]).tolist())
+            self._ids.extend(ids)
+            self._ends.append(len(self._ids))
+        self._fresh.clear()
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many ids each text has."""
         if len(self._numbers) > CACHE_WORDS:
@@ -151,11 +177,7 @@ class WordTokenizer:
             numbers.extend(map(self._numbers.__getitem__, cut))
             pieces.append(len(cut))
         if self._fresh:
-            words = [p[1:] if p[0] == self._first else " " + p for p in self._fresh]
-            for found in self._tokenizer.encode_batch_fast(words, add_special_tokens=False):
-                self._ids.extend(found.ids)
-                self._ends.append(len(self._ids))
-            self._fresh.clear()
+            self._learn()
         ends = np.array(self._ends)
         which = np.frombuffer(numbers, dtype=np.int64)
         lengths = (ends[1:] - ends[:-1])[which]
