@@ -27,6 +27,7 @@ from ledgerwise.operators.orders import (
     CLEAN_ORDERS_SQL,
     FILTER_INVALID_ORDERS_SQL,
     attach_exchange_rate,
+    clean_orders,
     filter_invalid_orders,
 )
 from ledgerwise.operators.ranking import global_position
@@ -591,6 +592,34 @@ def late_order_value_impact(dim: DataFrame, facts: DataFrame, threshold_days: in
     )
 
 
+def revenue_restatement_history(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Revenue per order month as it stood at the end of every month in which records were extracted.
+
+    Each order's record counts from the month it arrived in until the month before another one
+    replaces it. Orders are first totalled by that stretch of months; only those totals, whose
+    number the calendar bounds, are spread over the single months.
+    """
+    micros_a_day = 86_400 * 1_000_000
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / F.lit(micros_a_day)).cast("int"))
+    arrived = orders.withColumn("since", F.trunc(utc_day, "month"))
+    months = arrived.select(F.col("since").alias("as_of")).distinct()
+    last = months.agg(F.max("as_of")).first()[0]
+    following = F.lead("since").over(Window.partitionBy("order_id").orderBy("ingested_at"))
+    standing = arrived.withColumn("replaced", following).where("replaced IS NULL OR replaced > since")
+    totals = (
+        clean_orders(standing, rates)
+        .groupBy("since", "replaced", F.date_format(order_day("order_date"), "yyyy-MM").alias("order_month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("usd_amount").alias("usd_amount"))
+    )
+    until = F.coalesce(F.add_months("replaced", -1), F.lit(last).cast("date"))
+    spread = totals.select("*", F.explode(F.sequence("since", until, F.expr("INTERVAL 1 MONTH"))).alias("as_of"))
+    return (
+        spread.join(months, "as_of", "left_semi")
+        .groupBy(F.date_format("as_of", "yyyy-MM").alias("as_of_month"), "order_month")
+        .agg(F.sum("n").alias("order_rows"), _usd_total())
+    )
+
+
 def daily_revenue(facts: DataFrame) -> DataFrame:
     """Per order day: fact rows and US-dollar total."""
     return _dated(facts).groupBy(F.date_format("order_day", "yyyy-MM-dd").alias("order_day")).agg(
@@ -634,6 +663,20 @@ SELECT level, cohort AS customer_cohort, customer_id, round(usd, 2) AS lifetime_
 """
 )
 
+REVENUE_RESTATEMENT_HISTORY_SQL = f"""
+WITH records AS (
+  SELECT DISTINCT *, strftime(ingested_at AT TIME ZONE 'UTC', '%Y-%m') AS arrived FROM raw_orders),
+seen AS (
+  SELECT m.as_of_month, max_by(r, r.ingested_at) AS o
+  FROM records r JOIN (SELECT DISTINCT arrived AS as_of_month FROM records) m ON r.arrived <= m.as_of_month
+  GROUP BY m.as_of_month, r.order_id)
+SELECT as_of_month, strftime({order_day_sql("o.order_date")}, '%Y-%m') AS order_month, count(*) AS order_rows,
+       round(sum({round_cents_sql("o.total_amount * " + usable_rate_sql("q.rate_to_usd"))}), 2) AS usd_total
+FROM seen LEFT JOIN exchange_rates q
+  ON o.currency IS NOT DISTINCT FROM q.currency AND o.order_date IS NOT DISTINCT FROM q.date
+WHERE {valid_amount_sql("o.total_amount")} GROUP BY 1, 2
+"""
+
 _CLV_CTE = f"WITH clv AS ({CLV_REPORT_SQL})\n"
 
 CLV_DECILES_SQL = (

@@ -19,11 +19,11 @@ from ledgerwise.operators import identity
 from ledgerwise.operators import orders as ords
 from ledgerwise.operators import quality
 from ledgerwise.operators import rates as rate_ops
-from ledgerwise.plans import analytics, incremental, jobs, models, reports
+from ledgerwise.plans import analytics, incremental, jobs, models, products, reports
 from ledgerwise.session import new_location
 from ledgerwise.sources.extract import RawTables, extract_table as read_checked, read_raw_tables, table_path
 from ledgerwise.sources.keyed_table import VersionedTable
-from ledgerwise.sources.schemas import RAW_ORDERS
+from ledgerwise.sources.schemas import RAW_ACQUISITIONS, RAW_ORDER_ITEMS, RAW_ORDERS, RAW_PRODUCTS
 from ledgerwise.sources.sinks import Destination, load_replace as write_both, read_destination
 
 # Extraction time that splits the initial load from the merged batches in the
@@ -206,6 +206,11 @@ def fx_fallback_exposure_by_month(spark: SparkSession, source_dir: str) -> DataF
     return reports.fx_fallback_exposure_by_month(t.orders, t.rates)
 
 
+def revenue_restatement_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return reports.revenue_restatement_history(t.orders, t.rates)
+
+
 def status_variant_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.status_variant_summary(_tables(spark, source_dir).orders)
 
@@ -275,6 +280,46 @@ def late_arrival_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_arrival_summary(_tables(spark, source_dir).orders)
 
 
+# --- Products and acquisition ------------------------------------------------------------
+
+
+def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return read_checked(spark, table_path(source_dir, name), name)
+
+
+def order_line_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.order_line_revenue(clean_orders(spark, source_dir), _table(spark, source_dir, RAW_ORDER_ITEMS))
+
+
+def dq_order_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.dq_order_total_mismatch(
+        _tables(spark, source_dir).orders, _table(spark, source_dir, RAW_ORDER_ITEMS)
+    )
+
+
+def product_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    items, catalogue = (_table(spark, source_dir, name) for name in (RAW_ORDER_ITEMS, RAW_PRODUCTS))
+    return products.product_lifetime_value(*_dim_and_facts(spark, source_dir), items, catalogue)
+
+
+def clv_by_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.clv_by_acquisition(_clv(spark, source_dir), _table(spark, source_dir, RAW_ACQUISITIONS))
+
+
+def basket_product_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.basket_product_rules(order_line_revenue(spark, source_dir))
+
+
+def product_model_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the three product tables in ``output_dir``, or in a new folder of the shared area."""
+    catalogue, items = (_table(spark, source_dir, name) for name in (RAW_PRODUCTS, RAW_ORDER_ITEMS))
+    orders = _tables(spark, source_dir).orders
+    root = output_dir or new_location(spark, "product_model")
+    names = ("dim_products", "fct_order_lines", "rejected_order_items")
+    places = {name: Destination(path=f"{root}/{name}") for name in names}
+    return products.refresh_product_model(catalogue, items, orders, clean_orders(spark, source_dir), places)
+
+
 # --- Analytics -------------------------------------------------------------------------
 
 

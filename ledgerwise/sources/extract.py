@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwise.sources.schemas import (
-    DECLARED_SCHEMAS,
     EXCHANGE_RATES,
     RAW_CUSTOMERS,
     RAW_ORDERS,
+    REPORT_COLUMNS,
+    REQUIRED_COLUMNS,
     require_columns,
 )
 
@@ -48,12 +49,12 @@ def extract_table(
 ) -> DataFrame:
     """Read one raw table in full, checking that it exists and has its declared columns and types.
 
-    ``table`` names which raw table this is (``raw_customers``, ``raw_orders``
-    or ``exchange_rates``) and selects the required-column check. The stored
+    ``table`` names which raw table this is (``raw_customers``, ``raw_orders``,
+    ``raw_products``, ...) and selects the required-column check. The stored
     schema is kept, so extra columns pass through. With ``check`` off, a table of
     any schema is read, for jobs that report on schemas.
     """
-    if table not in DECLARED_SCHEMAS:
+    if table not in REQUIRED_COLUMNS and table not in REPORT_COLUMNS:
         raise ValueError(f"unknown raw table {table!r}")
     if not _exists(spark, path):
         raise SourceNotFound(f"source of {table} not found: {path}")

@@ -19,6 +19,9 @@ from pyspark.sql.types import (
 RAW_CUSTOMERS = "raw_customers"
 RAW_ORDERS = "raw_orders"
 EXCHANGE_RATES = "exchange_rates"
+RAW_ORDER_ITEMS = "raw_order_items"
+RAW_PRODUCTS = "raw_products"
+RAW_ACQUISITIONS = "raw_acquisitions"
 
 RAW_CUSTOMERS_SCHEMA = StructType(
     [
@@ -81,6 +84,24 @@ REQUIRED_COLUMNS: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
+# The same for the tables that only the product and acquisition reports read.
+REPORT_COLUMNS: dict[str, list[tuple[str, str]]] = {
+    RAW_ORDER_ITEMS: [
+        ("order_id", "bigint"),
+        ("line_no", "bigint"),
+        ("product_id", "bigint"),
+        ("quantity", "bigint"),
+        ("unit_price", "double"),
+    ],
+    RAW_PRODUCTS: [("product_id", "bigint"), ("product_name", "string"), ("category", "string")],
+    RAW_ACQUISITIONS: [("customer_id", "bigint"), ("channel", "string"), ("region", "string")],
+}
+
+
+def required_columns(table: str) -> list[tuple[str, str]]:
+    """Columns, with their types, that the jobs read from ``table``."""
+    return REQUIRED_COLUMNS.get(table) or REPORT_COLUMNS[table]
+
 
 class SchemaMismatch(ValueError):
     """A raw table lacks a required column or stores it with another type."""
@@ -94,7 +115,7 @@ def column_types(df: DataFrame) -> dict[str, str]:
 def missing_columns(df: DataFrame, table: str) -> list[str]:
     """Required columns of ``table`` that ``df`` does not have."""
     present = set(df.columns)
-    return [name for name, _ in REQUIRED_COLUMNS[table] if name not in present]
+    return [name for name, _ in required_columns(table) if name not in present]
 
 
 def require_columns(df: DataFrame, table: str) -> DataFrame:
@@ -103,7 +124,7 @@ def require_columns(df: DataFrame, table: str) -> DataFrame:
     if missing:
         raise SchemaMismatch(f"{table} lacks required column(s): {', '.join(missing)}")
     found = column_types(df)
-    wrong = [f"{name} is {found[name]}, not {kind}" for name, kind in REQUIRED_COLUMNS[table] if found[name] != kind]
+    wrong = [f"{name} is {found[name]}, not {kind}" for name, kind in required_columns(table) if found[name] != kind]
     if wrong:
         raise SchemaMismatch(f"{table} has column(s) of another type: {', '.join(wrong)}")
     return df

@@ -9,7 +9,14 @@ import duckdb
 import pandas as pd
 import decimal
 
-TABLES = ("raw_customers", "raw_orders", "exchange_rates")
+TABLES = (
+    "raw_customers",
+    "raw_orders",
+    "exchange_rates",
+    "raw_order_items",
+    "raw_products",
+    "raw_acquisitions",
+)
 
 
 class Result:
