@@ -38,7 +38,7 @@ def _dated_customer_facts(dim: DataFrame, facts: DataFrame) -> DataFrame:
     dated = facts.select(
         "customer_id", order_day("order_date").alias("day"), F.col("usd_amount").alias("usd")
     ).where(F.col("day").isNotNull() & F.col("customer_id").isNotNull())
-    return dated.join(dim.select("customer_id"), "customer_id", "left_semi")
+    return skew_safe_join(dated, dim.select("customer_id"), "customer_id", "left_semi")
 
 
 def _history_features(dated: DataFrame, cutoff: str) -> DataFrame:
