@@ -4,8 +4,8 @@ Fixed patterns find the well-formed mentions. They miss the second, looser menti
 thing: a phone number without its country code, the name part of an address on its own, a
 card number with dots. A skip-chain conditional random field labels those. Its nodes are
 the pattern matches, whose labels are known, and loose candidates, whose labels are not. Neighbouring
-nodes are linked, and so are distant ones that repeat each other's digits or name; the links
-share potentials, and loopy message passing settles the labels of a document together.
+nodes are linked, and each candidate also to a pattern match, however distant, whose digits or name it
+repeats; the links share potentials, and loopy message passing settles the labels of a document together.
 
 The weights come from a bounded sample of documents, by pseudo-likelihood. A document without a
 pattern match has nothing to repeat and keeps no spans.
@@ -127,8 +127,9 @@ class Graph:
 def build_graph(text: str, certain: list[Span]) -> Graph:
     """Pattern matches and loose candidates that do not overlap them.
 
-    Mentions with the same key are linked in a row, each to the one before, so links grow with
-    the text and not with the square of the repeats.
+    Pattern matches with the same key are linked in a row. Each candidate is linked to one of
+    them, the last before it if there is one, so a label reaches every repeat undiminished and
+    links grow with the text, not with the square of the repeats.
     """
     wanted = {k for span in certain for k in _keys(text, span)}
     names = {k for k in wanted if len(k) >= NAME_CHARS and not k.isdigit()}
@@ -148,12 +149,16 @@ def build_graph(text: str, certain: list[Span]) -> Graph:
     nodes.sort()
     spans = [s for s, _ in nodes]
     links, last = [], {}
+    first = {key: k for k, (span, key) in reversed([*enumerate(nodes)]) if span.kind != OTHER}
     for k, (span, key) in enumerate(nodes):
         if k and span.start - spans[k - 1].end <= NEAR_CHARS:
             links.append((k - 1, k, 0))
         if key in last:
             links.append((last[key], k, 1))
-        last[key] = k
+        elif span.kind == OTHER:
+            links.append((first[key], k, 1))
+        if span.kind != OTHER:
+            last[key] = k
     return Graph(
         spans,
         np.array([s.kind for s in spans]),
@@ -201,6 +206,7 @@ def marginals(graph: Graph, weights: FieldWeights, rounds: int = 30) -> np.ndarr
             outgoing = np.exp(outgoing - outgoing.max(axis=1, keepdims=True))
             fresh = np.log(np.einsum("ei,eij->ej", outgoing, tables))
             fresh -= fresh.max(axis=1, keepdims=True)
+            fresh[sure[receiver]] = 0  # however many candidates doubt a pattern match, it stays certain
             settled = np.abs(fresh - messages).max() < 1e-4
             messages = 0.5 * messages + 0.5 * fresh
             if settled:

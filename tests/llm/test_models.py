@@ -4,9 +4,17 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from ledgerwise.llm.language_id import UNKNOWN, language_report
-from ledgerwise.llm.personal_data import FieldWeights, describe, find_personal_data, passes_luhn, pattern_spans
+from ledgerwise.llm.personal_data import (
+    FieldWeights,
+    describe,
+    find_personal_data,
+    learn_weights,
+    passes_luhn,
+    pattern_spans,
+)
 from ledgerwise.llm.toxicity import INPUTS, Network, toxicity_report, windows_of
 
 
@@ -89,3 +97,20 @@ def test_second_mentions_take_the_label_of_the_first():
     for text, spans in cases.items():
         certain, every = find_personal_data(text, FieldWeights.prior())
         assert describe(every) == spans and set(certain) <= set(every)
+
+
+@pytest.mark.parametrize("repeats", [3, 10, 100])
+def test_frequent_second_mentions_all_take_the_label(spark, data_root, repeats):
+    learned = learn_weights(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet"))
+    # Contact details made up for the test.
+    for kind, first, second in (
+        ("email", "anna.smith@shop.example", "anna.smith"),
+        ("phone", "+1 (555) 010-1234", "(555) 010-1234"),
+        ("card", "4111 1111 1111 1111", "4111.1111.1111.1111"),
+    ):
+        for between in (" , ", " and then, after a long while and many other words, again "):
+            for text in (between.join([first] + [second] * repeats), between.join([second] * repeats + [first])):
+                for weights in (FieldWeights.prior(), learned):
+                    certain, every = find_personal_data(text, weights)
+                    found = [s for s in every if s not in certain]
+                    assert len(found) == repeats and {s.kind for s in found} == {certain[0].kind}, kind
