@@ -114,7 +114,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._holds_space = np.zeros(self.vocabulary, dtype=bool)
         self._holds_space[[n for token, n in self._tokenizer.get_vocab().items() if token[0] == "Ġ"]] = True

@@ -27,12 +27,14 @@ def test_width_follows_the_vocabulary():
 def test_word_by_word_ids_equal_those_of_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     texts = [" a b", "a  b", "a \nb c", "", "x ", "don't 'll  ", "\n", "a\x1c b", "a\xa0 b", "é è  z", "  ", words(1, 300)]
-    texts += ["<|endoftext|> is plain text here"]
+    end = "<|endoftext|>"
+    texts += [end, f"a {end} b", f"in{end}side a word", f"{end} first", f"last {end}", f"a  {end}  b\n{end}\n", end * 3]
+    texts += [f"x{end} y {end}z {end} {end} {words(2, 300)}"]
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     ids, counts = WordTokenizer(path).encode(texts)
     parts = np.split(ids, np.cumsum(counts)[:-1])
     assert [p.tolist() for p in parts] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    assert parts[texts.index(f"a {end} b")].tolist() == [64, 220, 50256, 275]
 
 
 def test_index_describes_the_stored_ids(spark):
