@@ -13,6 +13,10 @@ far more data than the corpus holds, so only text that can matter reaches a suff
 3. The text of those edges is sorted into suffix arrays by two-stage sorting. Only suffixes smaller
    than their successors are sorted directly; scanning the buckets of first bytes in order
    puts all others in place. Neighbours that share their first 100 bytes are repeats.
+
+A line found all over the corpus gives its anchors more segments than one task can hold. A sample
+of the documents shows these crowded anchors. Their segments are spread over all tasks, and the
+first place of each of their 100-byte strings is a minimum by 128-bit hash, taken before the shuffle.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.hashing import CHUNK, span_hashes, text_slabs
+from ledgerwise.llm.hashing import CHUNK, mix64, span_hashes, text_slabs
 from ledgerwise.session import new_location
 
 MATCH = 100
@@ -33,6 +37,8 @@ ANCHOR = 32
 _WINDOW = MATCH - ANCHOR + 1
 # Bytes of text whose segments meet in one task of the first comparison.
 BUCKET_BYTES = 12_000_000
+# Segments from which an anchor counts as crowded, and how many of them the sample should show.
+CROWDED, CROWDED_SEEN = 50_000, 100
 _LOW = np.uint64(0xFFFFFFFF)
 _FIELDS = np.dtype(
     [("anchor", "<u8"), ("content", "<u8"), ("doc_id", "<i8"), ("tag", "<i8"), ("start", "<i8"), ("size", "<i4")]
@@ -162,12 +168,45 @@ def segments(texts: list[str | None], doc_ids: np.ndarray, tags: np.ndarray) ->
     return np.concatenate(found) if found else np.empty(0, dtype=_FIELDS)
 
 
-def _packed_segments(buckets: int):
+def _anchor_counts(batches):
+    for batch in batches:
+        own = np.arange(len(batch))
+        found = np.unique(segments(batch.column(0).to_pylist(), own, own)[["anchor", "doc_id", "start"]])
+        anchors, first, counts = np.unique(found["anchor"], return_index=True, return_counts=True)
+        other = np.append(True, (found["anchor"][1:] != found["anchor"][:-1]) | (found["doc_id"][1:] != found["doc_id"][:-1]))
+        docs = np.add.reduceat(other[: len(found)], first, dtype=np.int64) if len(first) else counts
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(anchors.view(np.int64)), pa.array(counts), pa.array(docs)], names=["anchor", "n", "docs"]
+        )
+
+
+def crowded_anchors(rows: DataFrame, crowded: int) -> np.ndarray:
+    """Anchors with about ``crowded`` segments or more, from a sample of ``rows``; some with half as many are among them.
+
+    An anchor must show in three sampled documents, so one that a single text repeats does not count.
+    """
+    share = min(1.0, CROWDED_SEEN / crowded)
+    counts = rows.select("text").sample(share, seed=1).mapInArrow(_anchor_counts, "anchor long, n long, docs long")
+    found = counts.groupBy("anchor").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    found = found.where((F.col("n") >= crowded * share / 2) & (F.col("docs") >= 3))
+    return np.array([r["anchor"] for r in found.select("anchor").collect()], dtype=np.int64).view(np.uint64)
+
+
+def bucket_of(found: np.ndarray, buckets: int, crowded: np.ndarray) -> np.ndarray:
+    """The task of each segment: one for all of an anchor, or any for those of crowded anchors."""
+    key = found["anchor"].copy()
+    spread = np.isin(key, crowded)
+    some = found[spread]
+    key[spread] = mix64(mix64(some["doc_id"].view(np.uint64)) + some["start"].view(np.uint64))
+    return (key % np.uint64(buckets)).astype(np.int32)
+
+
+def _packed_segments(buckets: int, crowded: np.ndarray):
     def pack(batches):
         for batch in batches:
             ids, tags = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
             found = segments(batch.column(2).to_pylist(), ids, tags)
-            bucket = (found["anchor"] % np.uint64(buckets)).astype(np.int32)
+            bucket = bucket_of(found, buckets, crowded)
             order = np.argsort(bucket, kind="stable")
             found, bucket = found[order], bucket[order]
             cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else []
@@ -217,30 +256,88 @@ def compare_fingerprints(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 _RUNS = "doc_id long, tag long, start long, size int, anchor long"
 
 
-def _meet(group: pd.DataFrame) -> pd.DataFrame:
-    gone, open_ = compare_fingerprints(_unpacked(group["packed"]))
-    both = np.concatenate([gone, open_])
-    out = pd.DataFrame({n: both[n] for n in ("doc_id", "tag", "start", "size")})
-    # Anchor 0 marks segments that are settled.
-    out["anchor"] = np.concatenate([np.zeros(len(gone), np.int64), open_["anchor"].view(np.int64) | 1])
-    return out
+def _meet(crowded: np.ndarray):
+    def meet(group: pd.DataFrame) -> pd.DataFrame:
+        found = _unpacked(group["packed"])
+        spread = np.isin(found["anchor"], crowded)
+        gone, open_ = compare_fingerprints(found[~spread])
+        open_ = np.concatenate([open_, np.unique(found[spread])])
+        both = np.concatenate([gone, open_])
+        out = pd.DataFrame({n: both[n] for n in ("doc_id", "tag", "start", "size")})
+        # Anchor 0 marks segments that are settled.
+        out["anchor"] = np.concatenate([np.zeros(len(gone), np.int64), _marked(open_["anchor"])])
+        return out
 
+    return meet
 
-def _edge_texts(batches):
-    names = ["doc_id", "tag", "start", "anchor", "edge"]
-    for batch in batches:
-        columns: list[list] = [[] for _ in names]
-        for row in batch.to_pylist():
-            data = row["text"].encode("utf-8", "replace")
-            for run in row["runs"]:
-                if run["anchor"]:
-                    piece = data[run["start"] : run["start"] + run["size"] + MATCH - 1]
-                    for column, value in zip(
-                        columns, (row["doc_id"], row["tag"], run["start"], run["anchor"], piece), strict=True
-                    ):
-                        column.append(value)
-        kinds = [pa.int64()] * 4 + [pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+def _marked(anchors: np.ndarray) -> np.ndarray:
+    """Anchors as signed numbers other than 0."""
+    return anchors.astype(np.uint64).view(np.int64) | 1
+
+
+def _edge_texts(crowded: np.ndarray):
+    skip = {0, *_marked(crowded).tolist()}
+
+    def cut(batches):
+        names = ["doc_id", "tag", "start", "anchor", "edge"]
+        for batch in batches:
+            columns: list[list] = [[] for _ in names]
+            for row in batch.to_pylist():
+                data = row["text"].encode("utf-8", "replace")
+                for run in row["runs"]:
+                    if run["anchor"] not in skip:
+                        piece = data[run["start"] : run["start"] + run["size"] + MATCH - 1]
+                        for column, value in zip(
+                            columns, (row["doc_id"], row["tag"], run["start"], run["anchor"], piece), strict=True
+                        ):
+                            column.append(value)
+            kinds = [pa.int64()] * 4 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+    return cut
+
+
+_STRINGS = "one long, two long, doc_id long, tag long, start long"
+
+
+def _first_strings(pieces: list[bytes], places: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    """The first place of each 100-byte string in ``pieces``, which begin at ``places`` (doc_id, tag, start)."""
+    data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+    lengths = np.array([len(p) for p in pieces])
+    sizes = lengths - MATCH + 1
+    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    begin = np.repeat(np.cumsum(lengths) - lengths, sizes) + within
+    doc_id, tag, start = np.repeat(np.array(places, dtype=np.int64), sizes, axis=0).T
+    # Other byte codes make the second hash independent of the first.
+    one, two = (span_hashes(d, begin, begin + MATCH).view(np.int64) for d in (data, data ^ np.uint8(0xA5)))
+    columns = [one, two, doc_id, tag, start + within]
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    new = np.append(True, (columns[0][1:] != columns[0][:-1]) | (columns[1][1:] != columns[1][:-1]))
+    return pa.RecordBatch.from_arrays([pa.array(c[new]) for c in columns], names=["one", "two", "doc_id", "tag", "start"])
+
+
+def _crowded_strings(crowded: np.ndarray):
+    wanted = set(_marked(crowded).tolist())
+
+    def find(batches):
+        pieces, places, size = [], [], 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                data = row["text"].encode("utf-8", "replace")
+                for run in row["runs"]:
+                    if run["anchor"] in wanted:
+                        pieces.append(data[run["start"] : run["start"] + run["size"] + MATCH - 1])
+                        places.append((row["doc_id"], row["tag"], run["start"]))
+                        size += len(pieces[-1])
+                        if size >= 1 << 20:
+                            yield _first_strings(pieces, places)
+                            pieces, places, size = [], [], 0
+        if pieces:
+            yield _first_strings(pieces, places)
+
+    return find
 
 
 def first_occurrences(edges: list[bytes], order: np.ndarray) -> list[np.ndarray]:
@@ -312,12 +409,13 @@ def _digests(batches):
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
-def repeated_text_report(docs: DataFrame) -> DataFrame:
+def repeated_text_report(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Per row of ``docs``: bytes, removed bytes, removed stretches, and the digest of what remains.
 
     Missing texts count as empty and texts under 100 bytes lose nothing. Rows without an id come
     after all others. Rows equal in id and text count as one document and get equal results; rows
-    that share only the id are ordered by a hash of the text.
+    that share only the id are ordered by a hash of the text. Anchors with about ``crowded``
+    segments or more are spread over tasks; this changes no result.
     """
     spark = docs.sparkSession
     last = (1 << 63) - 1
@@ -329,23 +427,25 @@ def repeated_text_report(docs: DataFrame) -> DataFrame:
     )
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(64, size // BUCKET_BYTES)
+    common = crowded_anchors(rows, crowded)
     folder = new_location(spark, "repeated-text")
 
-    packed = rows.select("doc_id", "tag", "text").mapInArrow(_packed_segments(buckets), "bucket int, packed binary")
-    runs = packed.groupBy("bucket").applyInPandas(_meet, _RUNS)
+    packed = rows.select("doc_id", "tag", "text").mapInArrow(_packed_segments(buckets, common), "bucket int, packed binary")
+    runs = packed.groupBy("bucket").applyInPandas(_meet(common), _RUNS)
     per_doc = runs.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("runs"))
     rows.select("doc_id", "tag", "text").join(per_doc, ["doc_id", "tag"]).write.parquet(f"{folder}/affected")
     affected = spark.read.parquet(f"{folder}/affected")
 
-    edges = affected.where(F.exists("runs", lambda r: r["anchor"] != 0)).mapInArrow(
-        _edge_texts, "doc_id long, tag long, start long, anchor long, edge binary"
-    )
-    kept = (
-        edges.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-        .applyInPandas(_settle, "doc_id long, tag long, start long, size int")
-        .groupBy("doc_id", "tag")
-        .agg(F.collect_list(F.struct("start", "size")).alias("kept"))
+    unsettled = affected.where(F.exists("runs", lambda r: r["anchor"] != 0))
+    edges = unsettled.mapInArrow(_edge_texts(common), "doc_id long, tag long, start long, anchor long, edge binary")
+    firsts = edges.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket")).applyInPandas(
+        _settle, "doc_id long, tag long, start long, size int"
     )
+    if len(common):
+        strings = unsettled.mapInArrow(_crowded_strings(common), _STRINGS).groupBy("one", "two")
+        places = strings.agg(F.min(F.struct("doc_id", "tag", "start")).alias("first")).select("first.*", F.lit(1).alias("size"))
+        firsts = firsts.union(places)
+    kept = firsts.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "size")).alias("kept"))
     changed = (
         affected.join(kept, ["doc_id", "tag"], "left")
         .select("doc_id", "tag", "text", "runs", "kept")

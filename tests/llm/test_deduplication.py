@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 
 from ledgerwise.llm.jaccard_join import keep_one_per_group, near_duplicates, required_matches
-from ledgerwise.llm.repeated_text import repeated_text_report, suffix_array
+from ledgerwise.llm.repeated_text import bucket_of, crowded_anchors, repeated_text_report, segments, suffix_array
 from tests.llm.rows import simple, words
 
 
@@ -43,6 +43,19 @@ def test_repeated_text_matches_brute_force(spark):
     assert [got[k] for k in range(len(texts))] == _remove_repeats(texts)
 
 
+def test_a_line_shared_by_many_documents_is_spread_over_tasks(spark):
+    line = words(9, 40)
+    texts = [f"{words(100 + k, 30)} {line} {words(900 + k % 250, 30)}" for k in range(300)]
+    texts += [texts[5], line * 3, None, words(3, 80)]
+    docs = simple(spark, texts)
+    common = crowded_anchors(docs, 50)
+    found = segments(texts, np.arange(len(texts)), np.zeros(len(texts), dtype=np.int64))
+    together = np.bincount(bucket_of(found, 64, common[:0])).max()
+    assert len(common) and together >= 300 > 3 * np.bincount(bucket_of(found, 64, common)).max()
+    got = {r.doc_id: tuple(r)[1:] for r in repeated_text_report(docs, crowded=50).collect()}
+    assert [got[k] for k in range(len(texts))] == _remove_repeats(texts)
+
+
 def _shingles(text):
     found = text.lower().split()
     return {tuple(found[k : k + 5]) for k in range(max(1, len(found) - 4))} if found else set()
