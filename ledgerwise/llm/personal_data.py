@@ -124,6 +124,32 @@ class Graph:
     links: np.ndarray
 
 
+def _repeated_numbers(text: str, known: set[str]) -> Iterator[tuple[int, int, str]]:
+    """Start, end and key of each mention of a number, also between other digits.
+
+    ``known`` holds the ends of the numbers, from TAIL_DIGITS digits up to the whole. A mention ends
+    where its group of digits ends, and reaches back over the digits it shares with the number and
+    the rest of the group in which those begin. The search goes backwards, so a number that repeats
+    its own end is found whole.
+    """
+    for m in _LOOSE_NUMBER.finditer(text):
+        places = [k for k in range(m.start(), m.end()) if "0" <= text[k] <= "9"]
+        digits = _digits(m[0])
+        free = len(digits)
+        for end in range(len(digits), TAIL_DIGITS - 1, -1):
+            start = end - TAIL_DIGITS
+            inside = end < len(digits) and places[end] == places[end - 1] + 1
+            if inside or end > free or digits[start:end] not in known:
+                continue
+            key = digits[start:end]
+            while start and digits[start - 1 : end] in known:
+                start -= 1
+            while start and places[start - 1] == places[start] - 1:
+                start -= 1
+            yield places[start], places[end - 1] + 1, key
+            free = start
+
+
 def build_graph(text: str, certain: list[Span]) -> Graph:
     """Pattern matches and loose candidates that do not overlap them.
 
@@ -133,10 +159,12 @@ def build_graph(text: str, certain: list[Span]) -> Graph:
     """
     wanted = {k for span in certain for k in _keys(text, span)}
     names = {k for k in wanted if len(k) >= NAME_CHARS and not k.isdigit()}
-    free = []
-    for m in _LOOSE_NUMBER.finditer(text):
-        if len(digits := _digits(m[0])) >= TAIL_DIGITS and digits[-TAIL_DIGITS:] in wanted:
-            free.append((m.start(), m.end(), digits[-TAIL_DIGITS:]))
+    numbers = {k for k in wanted if len(k) == TAIL_DIGITS and k.isdigit()}
+    for span in certain:
+        if span.kind > 1:
+            digits = _digits(text[span.start : span.end])
+            numbers.update(digits[k:] for k in range(len(digits) - TAIL_DIGITS + 1))
+    free = [*_repeated_numbers(text, numbers)] if numbers else []
     if names:
         free += [(m.start(), m.end(), m[0].lower()) for m in _LOOSE_NAME.finditer(text) if m[0].lower() in names]
     nodes = [(s, _keys(text, s)[0]) for s in certain]

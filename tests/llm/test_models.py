@@ -91,6 +91,9 @@ def test_second_mentions_take_the_label_of_the_first():
     cases = {
         "call +1 (555) 010-1234 or (555) 010-1234": "phone:5:22,phone:27:40",
         "anna.smith@shop.example wrote; anna.smith left": "email:0:23,email:31:41",
+        "call +1 (555) 010-1234, or 5550101234. 2 days": "phone:5:22,phone:27:37",
+        "call +1 (555) 010-1234, or 7 5550101234 5550101234 (24 h)": "phone:5:22,phone:29:39,phone:40:50",
+        "call +1 (555) 010-1234, not 55501012345": "phone:5:22",
         "order 5550101234 and nothing else": "",
         "": "",
     }
