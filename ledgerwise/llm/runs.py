@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwise.llm import (
+    dataset_manifest,
     decontamination,
     jaccard_join,
     language_id,
     mixing,
     personal_data,
+    quality_model,
     quality_rules,
     repeated_text,
     sharding,
+    token_alignment,
     token_output,
     toxicity,
 )
@@ -74,3 +77,18 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and place in it for each document."""
     return sharding.shard_report(_table(spark, folder, "documents"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from the labelled ones."""
+    return quality_model.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of each document against one root hash for all, with some documents tampered with."""
+    return dataset_manifest.manifest_report(_table(spark, folder, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document."""
+    return token_alignment.alignment_report(_table(spark, folder, "documents"))

@@ -15,6 +15,7 @@ from ledgerwise.llm.personal_data import (
     passes_luhn,
     pattern_spans,
 )
+from ledgerwise.llm.quality_model import STATISTICS, BoostedTrees, quality_scores, text_statistics
 from ledgerwise.llm.toxicity import INPUTS, Network, toxicity_report, windows_of
 
 
@@ -62,6 +63,50 @@ def test_held_out_toxic_documents_score_high(spark, data_root):
     assert np.mean([r.predicted == 0 for r in rows if r.toxic == 0]) > 0.96
 
 
+def test_held_out_low_quality_documents_score_low(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    rows = quality_scores(docs, labels).where("held_out").join(labels, "doc_id").collect()
+    assert np.mean([r.predicted == 0 for r in rows if r.quality == 0]) > 0.97
+    assert np.mean([r.predicted == 1 for r in rows if r.quality == 1]) > 0.99
+
+
+def test_trees_learn_what_no_single_value_tells():
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(6000, 5)).astype(np.float32)
+    y = ((x[:, 0] > 0) ^ (x[:, 3] > 0.5)).astype(float)
+    model = BoostedTrees.fit(x[:4000], y[:4000])
+    assert np.mean((model.score(x[4000:]) > 0.5) == y[4000:]) > 0.97
+
+
+def test_flat_trees_give_the_same_scores_as_walking_each_tree():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(500, 4)).astype(np.float32)
+    model = BoostedTrees.fit(x, (x[:, 1] + rng.normal(size=500) > 0).astype(float))
+    for row, score in zip(x, model.score(x), strict=True):
+        odds = model.start
+        for node in model.roots:
+            while model.child[node] != node:
+                node = model.child[node] + int(row[model.column[node]] > model.cut[node])
+            odds += float(model.value[node])
+        assert abs(1 / (1 + np.exp(-odds)) - score) < 1e-6
+
+
+def test_one_label_or_none_scores_every_text_alike():
+    empty = BoostedTrees.fit(np.empty((0, 3)), np.empty(0))
+    assert empty.score(np.ones((2, 3))).tolist() == [0.5, 0.5]
+    only = BoostedTrees.fit(np.ones((9, 3)), np.ones(9))
+    assert (only.score(np.zeros((2, 3))) > 0.99).all()
+
+
+def test_statistics_count_the_whole_text():
+    text = "One two two.\nOne two two.\n!!"
+    values = dict(zip(STATISTICS, text_statistics([None, text, ""])[1].tolist(), strict=True))
+    assert values["cry"] == pytest.approx(2 / len(text)) and values["line"] == pytest.approx(2 / len(text))
+    assert values["repeated_lines"] == pytest.approx(1 / 3) and values["different_words"] == pytest.approx(4 / 7)
+    assert not text_statistics([None, ""]).any()
+
+
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")

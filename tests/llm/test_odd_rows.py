@@ -4,14 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise.llm import (
+    dataset_manifest,
     decontamination,
     jaccard_join,
     language_id,
     mixing,
     personal_data,
+    quality_model,
     quality_rules,
     repeated_text,
     sharding,
+    token_alignment,
     token_output,
     toxicity,
 )
@@ -19,7 +22,8 @@ from tests.llm.rows import SCHEMA, frame, odd_documents
 
 
 def _labels(spark, docs):
-    return docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    odd = (F.col("doc_id") % 2).cast("int")
+    return docs.select("doc_id", odd.alias("toxic"), odd.alias("quality"))
 
 
 REPORTS = {
@@ -32,6 +36,9 @@ REPORTS = {
     "tokens": lambda s, d: token_output.token_report(d),
     "quality": lambda s, d: quality_rules.quality_report(d),
     "shards": lambda s, d: sharding.shard_report(d),
+    "quality model": lambda s, d: quality_model.quality_scores(d, _labels(s, d)),
+    "manifest": lambda s, d: dataset_manifest.manifest_report(d),
+    "token alignment": lambda s, d: token_alignment.alignment_report(d),
 }
 FILTERS = {
     "quality": lambda s, d: quality_rules.keep_good_documents(d),
