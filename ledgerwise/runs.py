@@ -19,7 +19,17 @@ from ledgerwise.operators import identity
 from ledgerwise.operators import orders as ords
 from ledgerwise.operators import quality
 from ledgerwise.operators import rates as rate_ops
-from ledgerwise.plans import analytics, incremental, jobs, models, products, reports
+from ledgerwise.plans import (
+    analytics,
+    incremental,
+    jobs,
+    journeys,
+    models,
+    products,
+    recommendations,
+    reports,
+    revaluation,
+)
 from ledgerwise.session import new_location
 from ledgerwise.sources.extract import RawTables, extract_table as read_checked, read_raw_tables, table_path
 from ledgerwise.sources.keyed_table import VersionedTable
@@ -310,6 +320,19 @@ def basket_product_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.basket_product_rules(order_line_revenue(spark, source_dir))
 
 
+def _purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim = cust.clean_customers(_tables(spark, source_dir).customers)
+    return recommendations.dated_purchases(order_line_revenue(spark, source_dir), dim)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommendations.product_recommendations(_purchases(spark, source_dir))
+
+
+def purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.purchase_sequences(_purchases(spark, source_dir))
+
+
 def product_model_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the three product tables in ``output_dir``, or in a new folder of the shared area."""
     catalogue, items = (_table(spark, source_dir, name) for name in (RAW_PRODUCTS, RAW_ORDER_ITEMS))
@@ -409,6 +432,26 @@ def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.maintain_scd2_history(_tables(spark, source_dir).customers, table, DEFAULT_CUTOFF)
 
 
+def fx_backfill_revaluation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Revalue the fact table in ``output_dir``, or a new folder, as the quotes of 2024 arrive in two batches."""
+    t = _tables(spark, source_dir)
+    path = output_dir or new_location(spark, "revalued_orders")
+    return revaluation.fx_backfill_revaluation(t.orders, t.rates, path, batches=["2024-07-01"])
+
+
+def orders_with_customer_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    history = incremental.merge_history(None, _tables(spark, source_dir).customers)
+    return journeys.orders_with_customer_at_purchase(clean_orders(spark, source_dir), history)
+
+
+def time_to_second_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.time_to_second_order(*_dim_and_facts(spark, source_dir))
+
+
+def visit_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.visit_conversion(spark.read.parquet(table_path(source_dir, "events")))
+
+
 def dimension_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.dimension_change_log(_tables(spark, source_dir).customers, DEFAULT_CUTOFF)
 

@@ -16,6 +16,7 @@ TABLES = (
     "raw_order_items",
     "raw_products",
     "raw_acquisitions",
+    "events",
 )
 
 
