@@ -29,6 +29,7 @@ from ledgerwise.plans import (
     recommendations,
     reports,
     revaluation,
+    revenue_levels,
 )
 from ledgerwise.session import new_location
 from ledgerwise.sources.extract import RawTables, extract_table as read_checked, read_raw_tables, table_path
@@ -448,6 +449,10 @@ def time_to_second_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.time_to_second_order(*_dim_and_facts(spark, source_dir))
 
 
+def revenue_level_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_levels.revenue_level_breaks(clean_orders(spark, source_dir))
+
+
 def visit_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.visit_conversion(spark.read.parquet(table_path(source_dir, "events")))
 
