@@ -44,10 +44,13 @@ def _least_hits(sketch: int, threshold: float, risk: float = 1e-6) -> int:
 def _shingles(rows: DataFrame, key: str) -> DataFrame:
     """``key`` and ``shingle``: the hash of every run of five words in each text, ignoring case.
 
-    The starts are exploded, not the shingles, so that hashing stays in generated code.
+    A text of one to four words has a single shingle of all its words. The starts are exploded, not the shingles, so that hashing stays in generated code.
     """
-    words = F.split(F.trim(F.lower("text"), F.lit(BLANKS)), f"[{BLANKS}]+").alias("words")
-    starts = F.when(F.size("words") >= SHINGLE_WORDS, F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS))
+    trimmed = F.trim(F.lower("text"), F.lit(BLANKS))
+    words = F.when(trimmed != "", F.split(trimmed, f"[{BLANKS}]+")).alias("words")
+    # Words past the end are null, which the hash leaves out.
+    last = F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))
+    starts = F.when(F.col("words").isNotNull(), F.sequence(F.lit(0), last))
     return (
         rows.select(key, words)
         .select(key, "words", F.explode(starts).alias("at"))
@@ -60,8 +63,9 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` for each benchmark item found in a document.
 
-    Both tables have a ``text`` column. Texts that are missing or shorter than five words,
-    on either side, match nothing. Rows that repeat a document id count as one document made
+    Both tables have a ``text`` column. Texts without words match nothing. An item of one to four words
+    is compared as a whole: it is found in documents of just these words, since nearly every longer text
+    holds some phrase that short. Rows that repeat a document id count as one document made
     of all their texts, and likewise for items. Rows without an id are ignored, as are further
     columns. No leak, or an empty table, gives an empty result.
     """

@@ -194,12 +194,23 @@ def build_models(counted: dict[str, list[tuple[np.ndarray, np.ndarray]]]) -> Lan
     return models
 
 
+def mean_costs(models: LanguageModels, texts: list[np.ndarray]) -> np.ndarray:
+    """Cross-entropy per character of each text, one column per language."""
+    values = models.log_probabilities(_padded(texts))
+    lengths = np.array([len(t) for t in texts])
+    starts = np.concatenate(([0], np.cumsum(lengths + ORDER - 1)[:-1]))
+    # Positions between two texts would end in padding; sums run over a text's own characters.
+    bounds = np.stack([starts, starts + lengths], axis=1).reshape(-1)
+    padded = np.concatenate([values, np.zeros((1, values.shape[1]), dtype=values.dtype)])
+    return -np.add.reduceat(padded, bounds, axis=0, dtype=np.float64)[::2] / lengths[:, None]
+
+
 def calibrate(models: LanguageModels, pieces: list[np.ndarray], answers: np.ndarray) -> None:
     """Choose the sharpness that gives the known answers the highest likelihood, and the limit
     that one piece in a thousand exceeds in its own language."""
     if not pieces:
         return
-    costs = np.array([-models.log_probabilities(_padded([p])).mean(axis=0) for p in pieces])
+    costs = np.concatenate([mean_costs(models, pieces[at : at + 1000]) for at in range(0, len(pieces), 1000)])
     own = costs[np.arange(len(pieces)), answers]
     models.limit = float(np.quantile(own, 0.999)) * 1.05
     apart = costs - costs.min(axis=1, keepdims=True)
@@ -224,14 +235,7 @@ def identify(models: LanguageModels, texts: list[str | None]) -> pd.DataFrame:
             rows.append(k)
             size += len(codes)
         if held and (size >= _SLAB_CHARS or k == len(texts) - 1):
-            costs = np.zeros((len(held), len(models.languages)))
-            joined, lengths = _padded(held), np.array([len(c) for c in held])
-            values = models.log_probabilities(joined)
-            starts = np.concatenate(([0], np.cumsum(lengths + ORDER - 1)[:-1]))
-            # Positions between two texts would end in padding; sums run over a text's own characters.
-            bounds = np.stack([starts, starts + lengths], axis=1).reshape(-1)
-            padded = np.concatenate([values, np.zeros((1, values.shape[1]), dtype=values.dtype)])
-            costs = -np.add.reduceat(padded, bounds, axis=0, dtype=np.float64)[::2] / lengths[:, None]
+            costs = mean_costs(models, held)
             lowest = costs.min(axis=1)
             mass = np.exp(-models.sharpness * (costs - lowest[:, None]))
             best[rows] = costs.argmin(axis=1)
@@ -251,7 +255,7 @@ def _count_language(group: pd.DataFrame) -> pd.DataFrame:
     texts = [letter_codes(t) for t in group["text"]]
     held = texts[::5] if len(texts) >= 5 else []
     levels = count_model([t for k, t in enumerate(texts) if k % 5 or not held])
-    pieces = [t[a : a + _PIECE] for t in held for a in range(0, min(len(t), 8 * _PIECE), _PIECE)]
+    pieces = [t[a : a + _PIECE] for t in held for a in range(0, len(t), _PIECE)]
     pieces = [p for p in pieces if (p != _SPACE).sum() >= 10]
     return pd.DataFrame(
         {

@@ -2,11 +2,21 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from ledgerwise.llm.language_id import UNKNOWN, language_report
+from ledgerwise.llm.language_id import (
+    ORDER,
+    UNKNOWN,
+    build_models,
+    count_model,
+    identify,
+    language_report,
+    learn_languages,
+    letter_codes,
+)
 from ledgerwise.llm.personal_data import (
     FieldWeights,
     describe,
@@ -17,6 +27,7 @@ from ledgerwise.llm.personal_data import (
 )
 from ledgerwise.llm.quality_model import STATISTICS, BoostedTrees, quality_scores, text_statistics
 from ledgerwise.llm.toxicity import INPUTS, Network, toxicity_report, windows_of
+from tests.llm.rows import words
 
 
 def test_held_out_languages_are_recognised(spark, data_root):
@@ -33,6 +44,46 @@ def test_texts_without_letters_have_no_language(spark, data_root):
     assert {r.lang_pred for r in found.values()} == {UNKNOWN} and {r.score for r in found.values()} == {0.0}
 
 
+def _direct_probability(counts, context, letter, discount=0.75):
+    """Interpolated Kneser-Ney from plain counters of sequences, one per length."""
+    if len(counts) == 0:
+        return 1 / 65536
+    own = {k: n for k, n in counts[-1].items() if k[:-1] == context}
+    shorter = _direct_probability(counts[:-1], context[1:], letter)
+    if not own:
+        return shorter
+    total = sum(own.values())
+    return max(own.get((*context, letter), 0) - discount, 0) / total + discount * len(own) / total * shorter
+
+
+def test_language_probabilities_match_a_direct_count():
+    texts = [letter_codes(t) for t in ("banana bandana", "an ant and a banner", "b")]
+    pads = (1,) * (ORDER - 1)
+    counts = [Counter() for _ in range(ORDER)]
+    for text in texts:
+        line = (*pads, *text.tolist())
+        counts[-1].update(line[k : k + ORDER] for k in range(len(text)))
+    for k in range(ORDER - 1, 0, -1):
+        counts[k - 1].update(key[1:] for key in counts[k])
+    models = build_models({"xx": count_model(texts)})
+    for line in ("a banana", "unseen bandanna"):
+        codes = letter_codes(line)
+        padded = (*pads, *codes.tolist())
+        got = models.log_probabilities(np.array(padded, dtype=np.uint64))[:, 0]
+        want = [np.log(_direct_probability(counts, padded[k : k + ORDER - 1], padded[k + ORDER - 1])) for k in range(len(codes))]
+        assert got == pytest.approx(want, abs=1e-4)
+
+
+def test_calibration_reads_whole_texts(spark):
+    """Every text opens with the same long notice, so only what follows tells the languages apart."""
+    notice = "copyright notice all rights reserved " * 40
+    rows = [(k, notice + words(k, 200, 400 if k % 2 else 90), "one" if k % 2 else "two") for k in range(60)]
+    models = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    # What follows the notice is harder to foresee, and must lie within the limit all the same.
+    found = identify(models, [words(900 + k, 30, 400) for k in range(20)])
+    assert not found["unfamiliar"].any()
+
+
 def test_network_gradients_match_differences():
     network, rng = Network.fresh(dtype=np.float64), np.random.default_rng(0)
     x, real, labels = rng.normal(size=(6, INPUTS, 5)), np.ones((6, 5)), np.array([0, 1, 1, 0, 1.0])

@@ -4,11 +4,12 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ledgerwise.llm.decontamination import find_leaks
 from ledgerwise.llm.mixing import Mixture, mix_documents, mixture_report
-from ledgerwise.llm.quality_rules import quality_report
+from ledgerwise.llm.quality_rules import fit_votes, quality_report
 from ledgerwise.llm.sharding import shard_report
 from tests.llm.rows import simple, words
 
@@ -17,7 +18,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 def _shingles(text):
     found = text.lower().split()
-    return {tuple(found[k : k + 5]) for k in range(len(found) - 4)}
+    return {tuple(found[k : k + 5]) for k in range(max(1, len(found) - 4))} if found else set()
 
 
 def test_leaks_match_exact_containment(spark):
@@ -27,7 +28,7 @@ def test_leaks_match_exact_containment(spark):
     texts[2] = items[5] + "\n" + texts[2] + "\n" + items[3]
     texts[3] += " " + " ".join(items[5].split()[:-4])  # most of an item
     texts[4] += " " + " ".join(items[5].split()[:20])  # too little of it
-    texts += ["", None, items[2], "too short"]
+    texts += ["", None, items[2], "too  Short\n", "it is too short", " \n"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.containment for r in find_leaks(simple(spark, texts), benchmark).collect()}
     want = {}
@@ -37,7 +38,7 @@ def test_leaks_match_exact_containment(spark):
             share = len(wanted & _shingles(text or "")) / len(wanted) if wanted else 0
             if share >= 0.8:
                 want[d, i] = pytest.approx(share)
-    assert got == want and len(want) == 5
+    assert got == want and len(want) == 6
 
 
 def _targets(sizes, mixture):
@@ -109,6 +110,20 @@ def _measures(text):
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
+def test_a_rule_that_fires_at_random_is_outvoted():
+    rng = np.random.default_rng(2)
+    bad = rng.random(20_000) < 0.15
+    votes = np.stack([bad & (rng.random(len(bad)) < share) for share in (0.9, 0.8, 0.85)] + [rng.random(len(bad)) < 0.3], axis=1)
+    patterns, counts = np.unique(votes.astype(int), axis=0, return_counts=True)
+    model = fit_votes(patterns, counts.astype(float))
+
+    def good(*ballot):
+        odds = model.prior_log_odds + sum(w[v] for w, v in zip(model.weights, ballot, strict=True))
+        return 1 / (1 + np.exp(-odds))
+
+    assert good(0, 0, 0, 1) > 0.95 and good(1, 1, 0, 0) < 0.05
+
+
 def test_quality_measures_are_exact_and_junk_goes(spark):
     good = [words(k, 40 + k).capitalize() + "." for k in range(150)]
     # Junk made up for the test: symbols after each word, shouting, and one passage over and over.
