@@ -33,16 +33,18 @@ def _shift_months(day: str, months: int) -> str:
     return start.replace(year=index // 12, month=index % 12 + 1).isoformat()
 
 
-def _dated_customer_facts(dim: DataFrame, facts: DataFrame) -> DataFrame:
-    """Fact rows of dimension customers that carry an order day, as (customer_id, day, usd)."""
-    dated = facts.select(
+def _dated_facts(facts: DataFrame) -> DataFrame:
+    """Fact rows with a customer id and an order day, as (customer_id, day, usd)."""
+    return facts.select(
         "customer_id", order_day("order_date").alias("day"), F.col("usd_amount").alias("usd")
     ).where(F.col("day").isNotNull() & F.col("customer_id").isNotNull())
-    return skew_safe_join(dated, dim.select("customer_id"), "customer_id", "left_semi")
 
 
-def _history_features(dated: DataFrame, cutoff: str) -> DataFrame:
-    """Per customer with a row before ``cutoff``: counts, sums and recency of rows before it."""
+def _history_features(dim: DataFrame, dated: DataFrame, cutoff: str) -> DataFrame:
+    """Per customer of ``dim`` with a row before ``cutoff``: counts, sums and recency of rows before it.
+
+    Orders are totalled before they meet the customers, so no order row is shuffled for that join.
+    """
     end = F.to_date(F.lit(cutoff))
     before = dated.where(F.col("day") < end)
     days_ago = F.datediff(end, F.col("day"))
@@ -50,7 +52,7 @@ def _history_features(dated: DataFrame, cutoff: str) -> DataFrame:
     def within(days: int, value: Column) -> Column:
         return F.sum(F.when(days_ago <= days, value).otherwise(F.lit(0)))
 
-    return before.groupBy("customer_id").agg(
+    totals = before.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("double").alias("f_rows"),
         F.sum("usd").alias("f_usd"),
         within(91, F.lit(1)).cast("double").alias("f_rows_3m"),
@@ -63,6 +65,7 @@ def _history_features(dated: DataFrame, cutoff: str) -> DataFrame:
         F.max(days_ago).cast("double").alias("f_tenure"),
         F.countDistinct(F.date_format("day", "yyyy-MM")).cast("double").alias("f_active_months"),
     )
+    return totals.join(dim.select("customer_id"), "customer_id", "left_semi")
 
 
 _HISTORY_COLUMNS = [
@@ -135,9 +138,9 @@ def clv_forecast(
     keeps the absolute error low. Scores features from rows before ``cutoff``.
     Predictions are clamped at zero.
     """
-    dated = _dated_customer_facts(dim, facts)
+    dated = _dated_facts(facts)
     train_cutoff = horizon_start or _shift_months(cutoff, -12)
-    train_x = _history_features(dated, train_cutoff)
+    train_x = _history_features(dim, dated, train_cutoff)
     train_y = _spend_between(dated, train_cutoff, cutoff, "label")
     train = (
         train_x.join(train_y, "customer_id", "left")
@@ -147,7 +150,7 @@ def clv_forecast(
     assembler = VectorAssembler(inputCols=_HISTORY_COLUMNS, outputCol=_FEATURES)
     gbt = GBTRegressor(featuresCol=_FEATURES, labelCol="__log_label", maxIter=40, maxDepth=4, seed=seed)
     model = Pipeline(stages=[assembler, gbt]).fit(train)
-    scoring = _history_features(dated, cutoff)
+    scoring = _history_features(dim, dated, cutoff)
     scored = model.transform(scoring)
     forecast = F.greatest(F.expm1(F.col("prediction")), F.lit(0.0))
     return scored.select("customer_id", forecast.alias("predicted_usd_2024"))
@@ -166,9 +169,9 @@ def churn_prediction(
     earlier (features before the earlier cutoff, label: no row between the
     two cutoffs) and scores features before ``cutoff``.
     """
-    dated = _dated_customer_facts(dim, facts)
+    dated = _dated_facts(facts)
     train_cutoff = _shift_months(cutoff, -months)
-    train_x = _history_features(dated, train_cutoff)
+    train_x = _history_features(dim, dated, train_cutoff)
     later = _spend_between(dated, train_cutoff, cutoff, "__later")
     train = train_x.join(later, "customer_id", "left").withColumn(
         "label", F.col("__later_rows").isNull().cast("double")
@@ -176,7 +179,7 @@ def churn_prediction(
     assembler = VectorAssembler(inputCols=_HISTORY_COLUMNS, outputCol=_FEATURES)
     gbt = GBTClassifier(featuresCol=_FEATURES, labelCol="label", maxIter=30, maxDepth=4, seed=seed)
     model = Pipeline(stages=[assembler, gbt]).fit(train)
-    scored = model.transform(_history_features(dated, cutoff))
+    scored = model.transform(_history_features(dim, dated, cutoff))
     return scored.select(
         "customer_id", vector_to_array("probability")[1].alias("churn_probability")
     )
