@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -31,16 +32,21 @@ class Result:
         return len(self.rows)
 
 
-def duckdb_result(folder: str, sql: str) -> Result:
+def duckdb_result(folder: str, sql: str, tables: tuple[str, ...] | list[str] = TABLES) -> Result:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet{suffix(folder, t)}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
     return Result(columns, cur.fetchall())
 
 
+def suffix(folder: str, table: str) -> str:
+    """Spark writes a table as a folder of files."""
+    return "/*.parquet" if os.path.isdir(f"{folder}/{table}.parquet") else ""
+
+
 def norm_value(v):
     if v is None:
         return (0, "")
