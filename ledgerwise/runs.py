@@ -21,10 +21,12 @@ from ledgerwise.operators import quality
 from ledgerwise.operators import rates as rate_ops
 from ledgerwise.plans import (
     analytics,
+    demand,
     incremental,
     jobs,
     journeys,
     models,
+    people,
     products,
     recommendations,
     reports,
@@ -326,6 +328,10 @@ def _purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommendations.dated_purchases(order_line_revenue(spark, source_dir), dim)
 
 
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.product_demand_forecast(order_line_revenue(spark, source_dir))
+
+
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommendations.product_recommendations(_purchases(spark, source_dir))
 
@@ -440,6 +446,34 @@ def fx_backfill_revaluation(spark: SparkSession, source_dir: str, output_dir: st
     return revaluation.fx_backfill_revaluation(t.orders, t.rates, path, batches=["2024-07-01"])
 
 
+def text_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    raw = {"raw_customers": t.customers, "raw_orders": t.orders}
+    return quality.text_format_profile({name: (raw[name], columns) for name, columns in quality.PROFILED_COLUMNS.items()})
+
+
+def person_model_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the model's three tables in ``output_dir``, or in a new folder of the shared area."""
+    root = output_dir or new_location(spark, "person_model")
+    places = {name: Destination(path=f"{root}/{name}") for name in ("customer_map", "dim_people", "fct_people_orders")}
+    raw = _tables(spark, source_dir).customers
+    clusters = identity.customer_identity_resolution(raw)
+    return people.refresh_person_model(raw, clusters, clean_orders(spark, source_dir), places)
+
+
+def customer_data_retention(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Anonymise customers not heard of since ``cutoff`` in the stored dimension and history; returns the dimension."""
+    t, root = _tables(spark, source_dir), output_dir or new_location(spark, "data_retention")
+    tables = {"dim_customers": cust.clean_customers(t.customers), "customer_history": incremental.merge_history(None, t.customers)}
+    stored = people.anonymise_expired(
+        {n: (df, Destination(path=f"{root}/{n}"), Destination(path=f"{root}/{n}_anonymised")) for n, df in tables.items()},
+        people.expired_customers(t.customers, t.orders, cutoff),
+    )
+    return stored["dim_customers"].select(*cust.CUSTOMER_COLUMNS, "expired")
+
+
 def orders_with_customer_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     history = incremental.merge_history(None, _tables(spark, source_dir).customers)
     return journeys.orders_with_customer_at_purchase(clean_orders(spark, source_dir), history)
