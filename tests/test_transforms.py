@@ -4,6 +4,7 @@ Names, emails and phones below are made up for the tests.
 """
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,13 +24,6 @@ RAW_ORDERS = (
 )
 
 
-@pytest.fixture(scope="module")
-def rates(spark):
-    return spark.createDataFrame(
-        [("EUR", 1.1, "2023-05-01"), ("EUR", 1.12, "2023-05-02"), ("JPY", 0.007, "2023-05-01")], RATES
-    )
-
-
 def _digits(spark, values, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"phone {dtype}")
     return [r[0] for r in df.select(phone_digits("phone")).collect()]
@@ -70,42 +64,41 @@ def _usd(spark, rows, rates):
     return {r.order_id: r.usd_amount for r in ords.convert_to_usd(orders, rates).collect()}
 
 
-@pytest.mark.parametrize(
-    "row, expected",
-    [
-        ((1, "2023-05-01", 200.0, "EUR"), 220.0),
-        ((2, "2023-05-02", 300.0, "EUR"), 336.0),
-        ((3, "2023-05-01", 150.0, "USD"), 150.0),
-        ((4, "2023-05-08", 500.0, "GBP"), 500.0),
-        ((5, "2023-05-05", 120.0, None), 120.0),
-    ],
-)
-def test_conversion_uses_the_days_rate_or_one(spark, rates, row, expected):
-    assert _usd(spark, [row], rates) == {row[0]: expected}
+def _random_orders_and_quotes(seed):
+    """A few days and currencies, so that orders meet no quote, one, several, or an unusable one."""
+    rng = random.Random(seed)
+    days, currencies = [f"2021-11-{d:02d}" for d in range(10, 16)], ["SEK", "sek", "CAD", "USD", "", None]
+    quotes = [(rng.choice(currencies), rng.choice([rng.uniform(0.01, 3), math.nan, None]), rng.choice(days)) for _ in range(25)]
+    amounts = [rng.uniform(0.01, 9_000), -rng.random(), 0.0, 1e-9, math.nan, None]
+    orders = [(k, rng.choice([*days, None]), rng.choice(amounts + amounts[:1] * 4), rng.choice(currencies)) for k in range(120)]
+    return orders, quotes
 
 
-def test_conversion_rounds_to_cents(spark):
-    only = spark.createDataFrame([("EUR", 1.13333, "2023-05-01")], RATES)
-    assert _usd(spark, [(1, "2023-05-01", 100.0, "EUR")], only) == {1: 113.33}
+def _valued_one_by_one(orders, quotes):
+    """Order ids with their value, once per quote of exactly their currency and day; 1.0 stands in for none."""
+    out = []
+    for order, day, amount, currency in orders:
+        matched = [rate for c, rate, d in quotes if (c, d) == (currency, day)] or [None]
+        for rate in matched:
+            usable = 1.0 if rate is None or math.isnan(rate) else rate
+            out.append((order, None if amount is None else round(amount * usable * 100) / 100 if amount == amount else "nan"))
+    return sorted(out, key=str)
 
 
-def test_conversion_keeps_every_row_and_hides_the_rate(spark, rates):
-    orders = spark.createDataFrame(
-        [(1, "2023-05-01", 200.0, "EUR"), (4, "2023-05-08", 500.0, "GBP"), (5, "2023-05-05", 120.0, None)],
-        CONVERSION_ORDERS,
-    )
-    out = ords.convert_to_usd(orders, rates)
-    assert out.count() == 3
-    assert "rate_to_usd" not in out.columns
-    assert out.columns == orders.columns + ["usd_amount"]
+def _values(df):
+    return sorted(((r.order_id, "nan" if r.usd_amount != r.usd_amount else r.usd_amount) for r in df.collect()), key=str)
 
 
-def test_filter_drops_negative_zero_missing_and_nan(spark):
-    orders = spark.createDataFrame(
-        [(1, 150.0), (2, -50.0), (3, 0.0), (4, None), (5, 99.99), (6, float("nan"))],
-        "order_id bigint, total_amount double",
-    )
-    assert sorted(r.order_id for r in ords.filter_invalid_orders(orders).collect()) == [1, 5]
+@pytest.mark.parametrize("seed", range(3))
+def test_orders_are_valued_as_one_by_one(spark, seed):
+    rows, quotes = _random_orders_and_quotes(seed)
+    orders, rates = spark.createDataFrame(rows, CONVERSION_ORDERS), spark.createDataFrame(quotes, RATES)
+    valued = ords.convert_to_usd(orders, rates)
+    assert valued.columns == [*orders.columns, "usd_amount"]
+    assert _values(valued) == _valued_one_by_one(rows, quotes)
+    kept = [row for row in rows if row[2] is not None and row[2] > 0]
+    assert sorted(r.order_id for r in ords.filter_invalid_orders(orders).collect()) == [row[0] for row in kept]
+    assert _values(ords.clean_orders(orders, rates)) == _valued_one_by_one(kept, quotes)
 
 
 def test_latest_signup_wins_and_keeps_its_whole_record(spark):
@@ -128,15 +121,6 @@ def test_missing_contact_gets_placeholder_and_empty_phone(spark):
     assert (row.email, row.phone) == ("unknown@domain.com", "")
 
 
-def test_clean_orders_filters_then_converts(spark, rates):
-    orders = spark.createDataFrame(
-        [(1, "2023-05-01", 200.0, "EUR"), (2, "2023-05-01", -50.0, "USD"), (3, "2023-05-01", 100.0, "USD")],
-        CONVERSION_ORDERS,
-    )
-    got = {r.order_id: r.usd_amount for r in ords.clean_orders(orders, rates).collect()}
-    assert got == {1: 220.0, 3: 100.0}
-
-
 # --- Edge cases of the cleaning rules -------------------------------------------------------
 
 
@@ -219,25 +203,24 @@ def test_padded_real_email_is_kept_as_is(spark):
 
 
 def test_two_rates_on_one_day_duplicate_the_order(spark):
-    rates = spark.createDataFrame([("EUR", 1.1, "2023-05-01"), ("EUR", 1.2, "2023-05-01")], RATES)
-    orders = spark.createDataFrame([(1, "2023-05-01", 10.0, "EUR")], CONVERSION_ORDERS)
-    assert sorted(r.usd_amount for r in ords.convert_to_usd(orders, rates).collect()) == [11.0, 12.0]
+    rates = spark.createDataFrame([("CAD", 0.75, "2019-08-19"), ("CAD", 0.5, "2019-08-19")], RATES)
+    orders = spark.createDataFrame([(6, "2019-08-19", 36.0, "CAD")], CONVERSION_ORDERS)
+    assert sorted(r.usd_amount for r in ords.convert_to_usd(orders, rates).collect()) == [18.0, 27.0]
 
 
 def test_null_currency_matches_a_null_currency_rate(spark):
-    rates = spark.createDataFrame([(None, 2.0, "2023-05-05")], RATES)
-    assert _usd(spark, [(1, "2023-05-05", 120.0, None)], rates) == {1: 240.0}
+    rates = spark.createDataFrame([(None, 0.25, "2019-08-20")], RATES)
+    assert _usd(spark, [(8, "2019-08-20", 44.0, None)], rates) == {8: 11.0}
 
 
-def test_case_variants_are_not_matched_and_stay_unchanged(spark, rates):
-    orders = spark.createDataFrame(
-        [(1, "2023-05-01", 10.0, "eur"), (2, "2023-05-01", 10.0, None)], CONVERSION_ORDERS
-    )
+def test_case_variants_are_not_matched_and_stay_unchanged(spark):
+    rates = spark.createDataFrame([("SEK", 0.1, "2019-08-21")], RATES)
+    orders = spark.createDataFrame([(3, "2019-08-21", 17.0, "sek"), (4, "2019-08-21", 18.0, "SEK ")], CONVERSION_ORDERS)
     got = {r.order_id: (r.currency, r.usd_amount) for r in ords.convert_to_usd(orders, rates).collect()}
-    assert got == {1: ("eur", 10.0), 2: (None, 10.0)}
+    assert got == {3: ("sek", 17.0), 4: ("SEK ", 18.0)}
 
 
-def test_report_zero_fills_and_leaves_orphans_out(spark, rates):
+def test_report_zero_fills_and_leaves_orphans_out(spark):
     dim = cust.clean_customers(
         spark.createDataFrame([(1, "A", "a@x.io", "1", "2023-01-01"), (2, "B", "b@x.io", "2", "2023-02-01")], CUSTOMERS)
     )
@@ -246,7 +229,7 @@ def test_report_zero_fills_and_leaves_orphans_out(spark, rates):
             [(10, 1, "2023-05-01", 5.0, "USD", "COMPLETED"), (11, 99, "2023-05-01", 7.0, "USD", "COMPLETED")],
             RAW_ORDERS,
         ),
-        rates,
+        spark.createDataFrame([], RATES),
     )
     assert facts.count() == 2
     got = {r.customer_id: (r.total_orders_placed, r.lifetime_value_usd) for r in reports.clv_report(dim, facts).collect()}
@@ -277,10 +260,11 @@ def test_nan_is_not_a_valid_amount_even_though_spark_orders_it_high(spark):
     assert math.isnan(df.first().total_amount)
 
 
-def test_operators_accept_the_narrow_schemas(spark, rates):
-    narrow = spark.createDataFrame([(1, "2023-05-01", 200.0, "EUR")], CONVERSION_ORDERS)
-    assert ords.clean_orders(narrow, rates).first().usd_amount == 220.0
-    minimal = spark.createDataFrame([(1, 150.0)], "order_id bigint, total_amount double")
+def test_operators_accept_the_narrow_schemas(spark):
+    rates = spark.createDataFrame([("AUD", 0.5, "2019-08-22")], RATES)
+    narrow = spark.createDataFrame([(5, "2019-08-22", 64.0, "AUD")], CONVERSION_ORDERS)
+    assert ords.clean_orders(narrow, rates).first().usd_amount == 32.0
+    minimal = spark.createDataFrame([(5, 0.01)], "order_id bigint, total_amount double")
     assert ords.filter_invalid_orders(minimal).count() == 1
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ["full_name", "email", "phone", "signup_date"]])
     ids = T.StructType([T.StructField("customer_id", T.LongType())] + schema.fields)
