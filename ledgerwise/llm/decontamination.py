@@ -44,7 +44,8 @@ def _least_hits(sketch: int, threshold: float, risk: float = 1e-6) -> int:
 def _shingles(rows: DataFrame, key: str) -> DataFrame:
     """``key`` and ``shingle``: the hash of every run of five words in each text, ignoring case.
 
-    A text of one to four words has a single shingle of all its words. The starts are exploded, not the shingles, so that hashing stays in generated code.
+    A text of one to four words has a single shingle of all its words. The starts are exploded, not
+    the shingles, so that hashing stays in generated code.
     """
     trimmed = F.trim(F.lower("text"), F.lit(BLANKS))
     words = F.when(trimmed != "", F.split(trimmed, f"[{BLANKS}]+")).alias("words")
