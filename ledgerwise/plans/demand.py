@@ -36,7 +36,8 @@ def product_demand_forecast(lines: DataFrame, first_month: str = "2024-01", mont
     years = F.ceil(ago / 12)
 
     # At most one row per month of the calendar: what all products sold.
-    totals = {first - r["month"]: float(r["quantity"] or 0) for r in past.groupBy("month").agg(F.sum("quantity").alias("quantity")).collect()}
+    sums = past.groupBy("month").agg(F.sum("quantity").alias("quantity")).collect()
+    totals = {first - r["month"]: float(r["quantity"] or 0) for r in sums}
     latest, before = (sum(totals.get(k, 0.0) for k in range(a, a + 12)) for a in (1, 13))
     growth = min(max(latest / before, 0.5), 2.0) if latest and before else 1.0
     shape = []
