@@ -5,16 +5,17 @@ shingles reaches the threshold. Steps:
 
 1. Documents with equal sets form one class, so a text copied a million times is
    compared once.
-2. Classes whose MinHash values agree on a whole band become candidates; each band only
-   records a link to its smallest member, never all pairs. Linked candidates form a cluster.
-3. Clusters are compared in blocks. Within a pair of blocks, MinHash values are compared
-   a few at a time, and a pair is dropped once the posterior probability that it reaches
-   the threshold falls below a tolerance. What remains is verified on the full sets.
-
-A block pair returns one row per class: its number of links and the smallest class it
-is connected to. Rows therefore grow with documents, not with pairs, also inside a large
-group of near copies. Two classes at the threshold are missed as candidates with
-probability 3e-6 (24 bands of 4 values); closer pairs less often.
+2. Classes whose MinHash values agree on a whole band meet in a bucket. Their values are
+   compared a few at a time, and a pair is dropped once the posterior probability that it
+   reaches the threshold falls below a tolerance. A pair counts in the first band it shares.
+3. Only classes with a pair left send their full sets to the bucket, where the pair is verified.
+   Groups are formed from verified links alone, so a chain of weakly similar texts costs as
+   much as it is long.
+
+Large buckets are compared in pairs of blocks. Each returns one row per linked class: its number of
+links and the smallest class it is connected to. Rows therefore grow with documents, not with
+pairs, also inside a large group of near copies. Two classes at the threshold are missed as
+candidates with probability 3e-6 (24 bands of 4 values); closer pairs less often.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ import functools
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ from ledgerwise.session import new_location
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 4
 N_HASHES = BANDS * BAND_ROWS
-BLOCK = 512
+BLOCK = 1024
 _STEP = 8
 _FACTORS = mix64(np.arange(1, N_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -71,29 +71,25 @@ def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-_SIGNATURE = pa.schema(
-    [("doc_id", pa.int64()), ("set_id", pa.int64()), ("bands", pa.list_(pa.int64()))]
-)
+def _class_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """One number per non-empty set, equal for equal sets."""
+    return mix64(np.array([np.bitwise_xor.reduce(mix64(s)) + np.uint64(len(s)) for s in sets])).view(np.int64)
 
 
 def _signatures(batches):
-    band_factors = mix64(np.arange(N_HASHES, dtype=np.uint64) + np.uint64(77)).reshape(BANDS, BAND_ROWS)
     for batch in batches:
-        ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
-        sets = shingle_sets(texts)
+        sets = shingle_sets(batch.column(1).to_pylist())
         rows = np.array([k for k, s in enumerate(sets) if len(s)], dtype=np.int64)
-        if not len(rows):
-            continue
-        full = [sets[k] for k in rows]
-        set_ids = mix64(np.array([np.bitwise_xor.reduce(mix64(s)) + np.uint64(len(s)) for s in full]))
-        values = min_hashes(full).reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
-        bands = mix64((values * band_factors).sum(axis=2, dtype=np.uint64)).view(np.int64)
-        listed = pa.ListArray.from_arrays(
-            np.arange(0, bands.size + 1, BANDS, dtype=np.int32), pa.array(bands.reshape(-1))
-        )
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[rows], pa.int64()), pa.array(set_ids.view(np.int64)), listed], schema=_SIGNATURE
-        )
+        if len(rows):
+            full = [sets[k] for k in rows]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(rows)),
+                    pa.array(_class_ids(full)),
+                    pa.array([v.tobytes() for v in min_hashes(full)], pa.binary()),
+                ],
+                names=["doc_id", "set_id", "hashes"],
+            )
 
 
 def _tail(matches: int, compared: int, threshold: float) -> float:
@@ -112,53 +108,56 @@ def required_matches(threshold: float, tolerance: float) -> tuple[int, ...]:
 
 
 def surviving_pairs(
-    left: np.ndarray, right: np.ndarray, same: bool, threshold: float, tolerance: float
+    hashes: np.ndarray, bucket: np.ndarray, band: np.ndarray, block: np.ndarray, threshold: float, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Row pairs of two MinHash matrices that the incremental comparison does not rule out."""
-    matches = np.zeros((len(left), len(right)), dtype=np.int16)
-    for k in range(_STEP):
-        matches += left[:, k, None] == right[None, :, k]
+    """Row pairs within a bucket that the incremental comparison of MinHash values does not rule out.
+
+    Rows come sorted by ``bucket``. A pair is left to the bucket of the first ``band`` in which it agrees. Rows
+    with a ``block`` of 0 or more only meet rows of other blocks. Pairs are returned by their first row.
+    """
     needed = required_matches(threshold, tolerance)
-    alive = matches >= needed[0]
-    if same:
-        alive &= np.arange(len(left))[:, None] < np.arange(len(right))[None, :]
-    a, b = np.nonzero(alive)
-    found = matches[a, b]
-    for step, least in enumerate(needed[1:], start=1):
-        cut = slice(step * _STEP, (step + 1) * _STEP)
-        found = found + (left[a, cut] == right[b, cut]).sum(axis=1)
-        stay = found >= least
-        a, b, found = a[stay], b[stay], found[stay]
-    return a, b
-
-
-def linked_pairs(
-    left: list[np.ndarray], right: list[np.ndarray], same: bool, threshold: float, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of sets whose Jaccard similarity reaches ``threshold``; with ``same``, i < j."""
-    a, b = surviving_pairs(min_hashes(left), min_hashes(right), same, threshold, tolerance)
+    kept_a, kept_b = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+    first, apart = np.arange(len(bucket)), 0
+    while len(first):
+        apart += 1
+        first = first[first < len(bucket) - apart]
+        first = first[bucket[first] == bucket[first + apart]]
+        a = first[(block[first] < 0) | (block[first] != block[first + apart])]
+        found = np.zeros(len(a), dtype=np.int64)
+        for step, least in enumerate(needed):
+            cut = slice(step * _STEP, (step + 1) * _STEP)
+            equal = hashes[a, cut] == hashes[a + apart, cut]
+            found = found + equal.sum(axis=1)
+            agree = equal.reshape(len(a), _STEP // BAND_ROWS, BAND_ROWS).all(axis=2)
+            earlier = np.arange(step * _STEP, (step + 1) * _STEP, BAND_ROWS) < BAND_ROWS * band[a, None]
+            stay = (found >= least) & ~(agree & earlier).any(axis=1)
+            a, found = a[stay], found[stay]
+        kept_a.append(a)
+        kept_b.append(a + apart)
+    a, b = np.concatenate(kept_a), np.concatenate(kept_b)
+    order = np.lexsort((b, a))
+    return a[order], b[order]
+
+
+def verified_pairs(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether the Jaccard similarity of each pair of sets reaches ``threshold``; ``a`` is sorted."""
     # Shingles become positions in a list of flags: a set is marked, and its partners are looked up.
-    known, numbered = np.unique(np.concatenate([*left, *right]), return_inverse=True)
-    edges = np.cumsum([len(s) for s in (*left, *right)])
-    coded = np.split(numbered, edges[:-1])
+    known, numbered = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes = np.array([len(s) for s in sets])
+    coded = np.split(numbered, np.cumsum(sizes)[:-1])
     flags = np.zeros(len(known), dtype=bool)
-    sizes = np.array([len(s) for s in right])
-    kept_a, kept_b = [], []
-    groups = np.split(b, np.flatnonzero(np.diff(a)) + 1) if len(a) else []
-    for i, partners in zip(np.unique(a), groups, strict=True):
-        flags[coded[i]] = True
-        for at in range(0, len(partners), 64):
-            some = partners[at : at + 64]
-            joined = np.concatenate([coded[len(left) + j] for j in some])
-            starts = np.concatenate(([0], np.cumsum(sizes[some])[:-1]))
-            common = np.add.reduceat(flags[joined], starts, dtype=np.int64)
-            close = common >= threshold * (len(left[i]) + sizes[some] - common) - 1e-9
-            kept_a.append(np.full(close.sum(), i))
-            kept_b.append(some[close])
-        flags[coded[i]] = False
-    if not kept_a:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    return np.concatenate(kept_a), np.concatenate(kept_b)
+    close = np.zeros(len(a), dtype=bool)
+    begins = np.flatnonzero(np.append(True, a[1:] != a[:-1])[: len(a)])
+    for begin, end in zip(begins, np.append(begins[1:], len(a)), strict=True):
+        one = a[begin]
+        flags[coded[one]] = True
+        for at in range(begin, end, 64):
+            some = b[at : min(at + 64, end)]
+            starts = np.cumsum(sizes[some]) - sizes[some]
+            common = np.add.reduceat(flags[np.concatenate([coded[j] for j in some])], starts, dtype=np.int64)
+            close[at : at + len(some)] = common >= threshold * (sizes[one] + sizes[some] - common) - 1e-9
+        flags[coded[one]] = False
+    return close
 
 
 def _smallest_connected(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -174,37 +173,92 @@ def _smallest_connected(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.nda
     return label
 
 
-def _compare_blocks(threshold: float, tolerance: float):
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("set_id").sort_values("set_id", ignore_index=True)
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
-        low = group["block"].to_numpy() == group["low"].to_numpy()
-        if (group["low"] == group["high"]).all():
-            a, b = linked_pairs(sets, sets, True, threshold, tolerance)
-        else:
-            one, two = np.flatnonzero(low), np.flatnonzero(~low)
-            if len(one) and len(two):
-                a, b = linked_pairs([sets[k] for k in one], [sets[k] for k in two], False, threshold, tolerance)
-                a, b = one[a], two[b]
-            else:
-                a = b = np.empty(0, dtype=np.int64)
-        copies = group["copies"].to_numpy()
-        links = np.zeros(len(group), dtype=np.int64)
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-        ids = group["set_id"].to_numpy()
-        return pd.DataFrame({"set_id": ids, "links": links, "hub": _smallest_connected(ids, a, b)})
-
-    return compare
+def _whole_buckets(batches):
+    """Tables of rows sorted by ``bucket``, cut so that no bucket is divided."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if held is not None:
+            table = pa.concat_tables([held, table])
+        if len(table):
+            bucket = table["bucket"].to_numpy()
+            cut = int(np.searchsorted(bucket, bucket[-1]))
+            if cut:
+                yield table.slice(0, cut)
+            held = table.slice(cut)
+    if held is not None:
+        yield held
+
+
+def _pairs_of(table: pa.Table, threshold: float, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), dtype=np.uint32).reshape(-1, N_HASHES)
+    places = [table[name].to_numpy() for name in ("bucket", "band", "block")]
+    return surviving_pairs(hashes, *places, threshold, tolerance)
+
+
+def _with_partners(threshold: float, tolerance: float):
+    def keep(batches):
+        for table in _whole_buckets(batches):
+            rows = np.unique(np.concatenate(_pairs_of(table, threshold, tolerance)))
+            yield from table.select(["bucket", "band", "block", "set_id"]).take(pa.array(rows)).to_batches()
+
+    return keep
+
+
+def _links(threshold: float, tolerance: float):
+    def link(batches):
+        for table in _whole_buckets(batches):
+            a, b = _pairs_of(table, threshold, tolerance)
+            sets = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
+            close = verified_pairs(sets, a, b, threshold)
+            a, b = a[close], b[close]
+            ids, copies = table["set_id"].to_numpy(), table["copies"].to_numpy()
+            links = np.zeros(len(ids), dtype=np.int64)
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            hub = _smallest_connected(ids, a, b)
+            linked = links > 0
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c[linked]) for c in (ids, links, hub)], names=["set_id", "links", "hub"]
+            )
+
+    return link
 
 
 def _shingles(batches):
-    schema = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
     for batch in batches:
-        sets = shingle_sets(batch.column(1).to_pylist())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], schema=schema
+        sets = [s for s in shingle_sets(batch.column(1).to_pylist()) if len(s)]
+        if sets:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_class_ids(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
+                names=["set_id", "shingles"],
+            )
+
+
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """``bucket``, ``band``, ``block`` and ``set_id``: who meets whom, given ``set_id`` and ``hashes``.
+
+    A bucket holds the classes that agree on one band. Beyond ``BLOCK`` classes it is split into blocks: each
+    block forms a bucket of its own (``block`` -1), and so does each pair of blocks.
+    """
+    width = 4 * BAND_ROWS
+    values = [F.xxhash64(F.substring("hashes", 1 + width * k, width)) for k in range(BANDS)]
+    banded = classes.select("set_id", F.posexplode(F.array(*values)).alias("band", "value"))
+    sizes = banded.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    return (
+        banded.join(sizes, ["band", "value"])
+        .withColumn("blocks", blocks)
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            F.xxhash64("band", "value", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"),
+            "band",
+            F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("block"),
+            "set_id",
         )
+    )
 
 
 def near_duplicates(
@@ -223,53 +277,32 @@ def near_duplicates(
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     named = rows.where("doc_id is not null")
     folder = new_location(spark, "near-duplicates")
-    named.mapInArrow(_signatures, "doc_id long, set_id long, bands array<long>").write.parquet(f"{folder}/signatures")
+    named.mapInArrow(_signatures, "doc_id long, set_id long, hashes binary").write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
     classes = signed.groupBy("set_id").agg(
-        F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies"), F.first("hashes").alias("hashes")
     )
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    banded = classes.select("set_id", F.posexplode("bands").alias("band", "value"))
-    shared = (
-        banded.groupBy("band", "value")
-        .agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
-        .where("hub < last")
-        .drop("last")
-    )
-    candidates = banded.join(shared, ["band", "value"]).where("set_id <> hub").select("set_id", "hub").distinct()
-    clusters = connected_components(candidates, "set_id", "hub")
-
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = (
-        clusters.withColumnRenamed("node", "set_id")
-        .join(blocks, "component")
-        .join(classes.select("set_id", "first_doc", "copies"), "set_id")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-    )
-    fetched = (
+    def by_bucket(rows: DataFrame) -> DataFrame:
+        return rows.repartition("bucket").sortWithinPartitions("bucket")
+
+    by_bucket(shared_buckets(classes).join(classes.select("set_id", "hashes"), "set_id")).mapInArrow(
+        _with_partners(threshold, tolerance), "bucket long, band int, block int, set_id long"
+    ).write.parquet(f"{folder}/candidates")
+    candidates = spark.read.parquet(f"{folder}/candidates")
+
+    members = classes.join(candidates.select("set_id").distinct(), "set_id", "left_semi")
+    full = (
         named.join(members.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi")
-        .mapInArrow(_shingles, "doc_id long, shingles binary")
-        .withColumnRenamed("doc_id", "first_doc")
-    )
-    paired = (
-        members.join(fetched, "first_doc")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "component",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            "block",
-            "set_id",
-            "copies",
-            "shingles",
-        )
-    )
-    compared = paired.groupBy("component", "low", "high").applyInPandas(
-        _compare_blocks(threshold, tolerance), "set_id long, links long, hub long"
+        .mapInArrow(_shingles, "set_id long, shingles binary")
+        .groupBy("set_id")
+        .agg(F.first("shingles").alias("shingles"))
     )
-    compared.write.parquet(f"{folder}/links")
+    by_bucket(candidates.join(members.join(full, "set_id"), "set_id")).mapInArrow(
+        _links(threshold, tolerance), "set_id long, links long, hub long"
+    ).write.parquet(f"{folder}/links")
     compared = spark.read.parquet(f"{folder}/links")
     groups = connected_components(compared.where("set_id <> hub"), "set_id", "hub").withColumnRenamed("node", "set_id")
     links = compared.groupBy("set_id").agg(F.sum("links").alias("links"))

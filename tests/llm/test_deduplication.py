@@ -4,9 +4,17 @@ import hashlib
 
 import numpy as np
 
-from ledgerwise.llm.jaccard_join import keep_one_per_group, near_duplicates, required_matches
+from ledgerwise.llm import jaccard_join
+from ledgerwise.llm.jaccard_join import (
+    keep_one_per_group,
+    min_hashes,
+    near_duplicates,
+    required_matches,
+    shared_buckets,
+    shingle_sets,
+)
 from ledgerwise.llm.repeated_text import bucket_of, crowded_anchors, repeated_text_report, segments, suffix_array
-from tests.llm.rows import simple, words
+from tests.llm.rows import frame, simple, words
 
 
 def test_suffix_array_sorts_all_suffixes():
@@ -84,6 +92,30 @@ def test_links_and_groups_match_brute_force(spark):
     assert kept == set(group)
 
 
+def test_blocks_of_a_large_bucket_lose_and_repeat_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 4)
+    test_links_and_groups_match_brute_force(spark)
+
+
+def test_different_texts_under_one_id_keep_their_own_links(spark):
+    first, second = words(1, 80), words(2, 80)
+    rows = [(5, first), (5, second), (6, first + " more"), (7, second + " more"), (8, words(3, 80))]
+    docs = frame(spark, [(k, t, None, "s", 0, "", 0) for k, t in rows])
+    assert {(r.doc_id, r.class_id) for r in near_duplicates(docs).collect()} == {(5, 5), (6, 5), (7, 5), (8, 8)}
+
+
+def test_a_chain_of_weakly_similar_texts_costs_as_much_as_it_is_long(spark):
+    def compared(length: int) -> int:
+        stream = words(4, 40 * length + 120, kinds=4000).split()
+        sets = shingle_sets([" ".join(stream[40 * k : 40 * k + 120]) for k in range(length)])
+        rows = [(k, bytearray(h.tobytes())) for k, h in enumerate(min_hashes(sets))]
+        buckets = shared_buckets(spark.createDataFrame(rows, "set_id long, hashes binary")).groupBy("bucket").count()
+        return sum(r["count"] * (r["count"] - 1) // 2 for r in buckets.collect())
+
+    short, long = compared(100), compared(400)
+    assert short > 100 and long < 6 * short
+
+
 def test_fewer_matches_suffice_early_on():
     needed = required_matches(0.8, 1e-6)
     assert list(needed) == sorted(needed) and needed[0] <= 2 and needed[-1] > 48
