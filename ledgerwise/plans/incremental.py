@@ -1,14 +1,14 @@
 """Incrementally maintained tables: customer dimension, order facts, history and change log.
 
-The dimension and the fact table are kept as ``VersionedTable``s. A merge
-unions the stored rows with a batch and keeps one winner per key by the same
-rule as the batch cleaning job, so the result after any sequence of batches
-equals a full rebuild, and a merge that is rerun gives the same version.
+Customers, order records and the customer history are kept as ``VersionedTable``s. A merge
+writes its own batch; one winner per key is kept by the same rule as in the batch
+cleaning job, so the result after any sequence of batches equals a full rebuild, and
+a merge that is rerun gives the same version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions import signup_timestamp
@@ -28,6 +28,7 @@ from ledgerwise.operators.customers import (
 )
 from ledgerwise.operators.orders import DEDUP_ORDER_RECORDS_SQL, clean_orders, dedup_order_records
 from ledgerwise.sources.keyed_table import VersionedTable
+from ledgerwise.sources.sinks import Destination, read_destination, write_replace
 
 _SIGNUP_TS = "signup_ts"
 
@@ -55,11 +56,9 @@ def keep_dimension_winners(rows: DataFrame) -> DataFrame:
     return rows.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
 
 
-def merge_customers(base: DataFrame | None, batch_raw: DataFrame) -> DataFrame:
-    """Merge raw customer records into stored dimension rows by customer id."""
-    incoming = dimension_rows(batch_raw)
-    combined = incoming if base is None else base.unionByName(incoming)
-    return keep_dimension_winners(combined)
+def customer_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored customer dimension under ``root``."""
+    return VersionedTable(spark, root, keep_dimension_winners)
 
 
 def dimension_view(stored: DataFrame) -> DataFrame:
@@ -104,24 +103,23 @@ def upsert_dim_customers(raw_customers: DataFrame, table: VersionedTable, cutoff
     """
     parts = ingest_batches(raw_customers, cutoff, batches)
     for version, batch in enumerate(parts):
-        table.merge(batch, version, merge_customers)
+        table.merge(dimension_rows(batch), version)
     return dimension_view(table.read(len(parts) - 1))
 
 
 # --- Order facts --------------------------------------------------------------------
 
 
-def merge_order_records(base: DataFrame | None, batch_raw: DataFrame) -> DataFrame:
-    """Keep the latest extracted record per order id over stored and incoming records."""
-    combined = batch_raw if base is None else base.unionByName(batch_raw)
-    return dedup_order_records(combined)
+def order_record_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The latest extracted record of every order id, under ``root``."""
+    return VersionedTable(spark, root, dedup_order_records)
 
 
 def upsert_fct_orders(
     raw_orders: DataFrame,
     rates: DataFrame,
     records: VersionedTable,
-    facts: VersionedTable,
+    facts: Destination,
     cutoff: str,
     batches: int = 3,
 ) -> DataFrame:
@@ -129,31 +127,33 @@ def upsert_fct_orders(
 
     ``records`` holds the latest record of every order id, valid or not, so an
     invalid correction removes the order from the facts and an older record
-    arriving later cannot bring it back. After each merge the fact version is
-    rebuilt from the records: valid ones only, valued as the cleaning job does.
+    arriving later cannot bring it back. After the last merge ``facts`` is replaced from
+    the records: valid ones only, valued as the cleaning job does.
     """
     parts = ingest_batches(raw_orders, cutoff, batches)
     for version, batch in enumerate(parts):
-        records.merge(batch, version, merge_order_records)
-        facts.write(clean_orders(records.read(version), rates), version)
-    return facts.read(len(parts) - 1)
+        records.merge(batch, version)
+    write_replace(clean_orders(records.read(len(parts) - 1), rates), facts)
+    return read_destination(raw_orders.sparkSession, facts)
 
 
 # --- History and change log -----------------------------------------------------------
 
 
-def merge_history(base: DataFrame | None, batch_raw: DataFrame) -> DataFrame:
-    """Add raw customer records to a stored history; a newer record closes the interval before it.
+def history_rows(raw_customers: DataFrame) -> DataFrame:
+    """Raw customer records as history rows: cleaned values, each still current."""
+    cleaned = clean_customer_values(raw_customers.select(*CUSTOMER_COLUMNS)).withColumnRenamed("ingested_at", "valid_from")
+    return cleaned.withColumns({"valid_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)})
 
-    One validity interval per distinct record, cleaned, in extraction order per customer. A
-    record that arrives late splits the interval it falls into, and one that is already there
-    changes nothing.
+
+def close_intervals(rows: DataFrame) -> DataFrame:
+    """One validity interval per distinct record, in extraction order per customer.
+
+    A newer record closes the interval before it. A record that arrives late splits the interval
+    it falls into, and one that is already there changes nothing.
     """
-    records = clean_customer_values(batch_raw.select(*CUSTOMER_COLUMNS)).withColumnRenamed("ingested_at", "valid_from")
-    if base is not None:
-        records = base.select(*records.columns).unionByName(records)
     w = Window.partitionBy("customer_id").orderBy("valid_from")
-    history = records.dropDuplicates(["customer_id", "valid_from"]).withColumn("valid_to", F.lead("valid_from").over(w))
+    history = rows.dropDuplicates(["customer_id", "valid_from"]).withColumn("valid_to", F.lead("valid_from").over(w))
     return history.select(
         "customer_id",
         "valid_from",
@@ -166,11 +166,16 @@ def merge_history(base: DataFrame | None, batch_raw: DataFrame) -> DataFrame:
     )
 
 
+def history_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored customer history under ``root``."""
+    return VersionedTable(spark, root, close_intervals)
+
+
 def maintain_scd2_history(raw_customers: DataFrame, table: VersionedTable, cutoff: str, batches: int = 3) -> DataFrame:
     """Write the history of records before ``cutoff``, then merge later records in batches; returns the last version."""
     parts = ingest_batches(raw_customers, cutoff, batches)
     for version, batch in enumerate(parts):
-        table.merge(batch, version, merge_history)
+        table.merge(history_rows(batch), version)
     return table.read(len(parts) - 1)
 
 

@@ -35,7 +35,6 @@ from ledgerwise.plans import (
 )
 from ledgerwise.session import new_location
 from ledgerwise.sources.extract import RawTables, extract_table as read_checked, read_raw_tables, table_path
-from ledgerwise.sources.keyed_table import VersionedTable
 from ledgerwise.sources.schemas import RAW_ACQUISITIONS, RAW_ORDER_ITEMS, RAW_ORDERS, RAW_PRODUCTS
 from ledgerwise.sources.sinks import Destination, load_replace as write_both, read_destination
 
@@ -423,19 +422,19 @@ def order_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = VersionedTable(spark, new_location(spark, "dim_customers"))
+    table = incremental.customer_table(spark, new_location(spark, "dim_customers"))
     return incremental.upsert_dim_customers(_tables(spark, source_dir).customers, table, DEFAULT_CUTOFF)
 
 
 def upsert_fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    records = VersionedTable(spark, new_location(spark, "order_records"))
-    facts = VersionedTable(spark, new_location(spark, "fct_orders"))
+    records = incremental.order_record_table(spark, new_location(spark, "order_records"))
+    facts = Destination(path=new_location(spark, "fct_orders"))
     return incremental.upsert_fct_orders(t.orders, t.rates, records, facts, DEFAULT_CUTOFF)
 
 
 def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = VersionedTable(spark, new_location(spark, "customer_history"))
+    table = incremental.history_table(spark, new_location(spark, "customer_history"))
     return incremental.maintain_scd2_history(_tables(spark, source_dir).customers, table, DEFAULT_CUTOFF)
 
 
@@ -466,7 +465,7 @@ def customer_data_retention(
 ) -> DataFrame:
     """Anonymise customers not heard of since ``cutoff`` in the stored dimension and history; returns the dimension."""
     t, root = _tables(spark, source_dir), output_dir or new_location(spark, "data_retention")
-    tables = {"dim_customers": cust.clean_customers(t.customers), "customer_history": incremental.merge_history(None, t.customers)}
+    tables = {"dim_customers": cust.clean_customers(t.customers), "customer_history": incremental.close_intervals(incremental.history_rows(t.customers))}
     stored = people.anonymise_expired(
         {n: (df, Destination(path=f"{root}/{n}"), Destination(path=f"{root}/{n}_anonymised")) for n, df in tables.items()},
         people.expired_customers(t.customers, t.orders, cutoff),
@@ -475,7 +474,7 @@ def customer_data_retention(
 
 
 def orders_with_customer_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
-    history = incremental.merge_history(None, _tables(spark, source_dir).customers)
+    history = incremental.close_intervals(incremental.history_rows(_tables(spark, source_dir).customers))
     return journeys.orders_with_customer_at_purchase(clean_orders(spark, source_dir), history)
 
 

@@ -1,11 +1,13 @@
 """A keyed table kept as numbered, immutable versions, for merges that can be rerun.
 
-Each merge reads the latest committed version below its own number, combines
-it with a batch of new rows, and writes its own version folder. A version is
-committed once Spark has written its success marker. Rerunning an interrupted
-merge rewrites the same version from the same base, so it gives the same
-table: merges are idempotent per version number. Earlier versions stay for
-readers and audits; removing them is left to the table's owner.
+A merge writes only its own rows; files of earlier versions stay as they are. Readers take the rows
+of all versions and settle them by the table's rule, such as "one winner per key". Every
+``fold_every``-th version holds the whole table, so a reader never takes more versions than that.
+
+A version is committed once Spark has written its success marker. Rerunning an interrupted merge
+rewrites the same version from the same rows, so it gives the same table: merges are
+idempotent per version number. Earlier versions stay for readers and audits; removing them is left
+to the table's owner.
 """
 
 from __future__ import annotations
@@ -18,12 +20,19 @@ _PREFIX = "version="
 
 
 class VersionedTable:
-    """A table under ``root`` made of folders ``version=NNNNNNNNNN``."""
+    """A table under ``root`` made of folders ``version=NNNNNNNNNN``.
+
+    ``settle`` turns rows of several versions into the table's rows. Settling some rows first and
+    the rest later must give what settling all of them at once gives.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, root: str, settle: Callable[[DataFrame], DataFrame], fold_every: int = 16
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fmt = fmt
+        self.settle = settle
+        self.fold_every = fold_every
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -46,26 +55,19 @@ class VersionedTable:
                     versions.append(int(name[len(_PREFIX):]))
         return sorted(versions)
 
-    def latest(self, below: int | None = None) -> int | None:
-        versions = [v for v in self.committed_versions() if below is None or v < below]
-        return versions[-1] if versions else None
-
     def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest() if version is None else version
-        if v is None:
+        """The table after ``version``, by default the last one; None before the first merge."""
+        versions = [v for v in self.committed_versions() if version is None or v <= version]
+        whole = max((v for v in versions if v % self.fold_every == 0), default=0)
+        paths = [self.path(v) for v in versions if v >= whole]
+        if not paths:
             return None
-        return self.spark.read.format(self.fmt).load(self.path(v))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").format(self.fmt).save(self.path(version))
+        rows = self.spark.read.parquet(*paths)
+        return rows if len(paths) == 1 else self.settle(rows)
 
-    def merge(
-        self,
-        batch: DataFrame,
-        version: int,
-        combine: Callable[[DataFrame | None, DataFrame], DataFrame],
-    ) -> None:
-        """Write ``version`` as ``combine(latest version below it, batch)``."""
-        base_version = self.latest(below=version)
-        base = self.read(base_version) if base_version is not None else None
-        self.write(combine(base, batch), version)
+    def merge(self, changes: DataFrame, version: int) -> None:
+        """Write ``version``: the settled ``changes``, or with them the whole table when it is time to fold."""
+        if version % self.fold_every == 0:
+            before = self.read(version - 1)
+            changes = changes if before is None else before.unionByName(changes)
+        self.settle(changes).write.mode("overwrite").parquet(self.path(version))

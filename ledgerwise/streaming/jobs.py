@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
 
 from ledgerwise.functions import BASE_CURRENCY, is_space_blank, is_valid_amount, order_day
 from ledgerwise.operators.joins import bounded_broadcast
 from ledgerwise.operators.orders import clean_orders
-from ledgerwise.plans.incremental import dimension_view, merge_customers
+from ledgerwise.plans.incremental import dimension_rows, dimension_view
 from ledgerwise.plans.reports import clv_from_totals, late_orders
 from ledgerwise.sources.batch_log import BatchLog
 from ledgerwise.sources.keyed_table import VersionedTable
@@ -102,7 +102,7 @@ def start_customer_upsert(
     """Merge each micro-batch of raw customer records into the dimension, version = batch id."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, merge_customers)
+        table.merge(dimension_rows(batch), batch_id)
 
     stream = read_landing(spark, customers_landing, RAW_CUSTOMERS_SCHEMA, max_files)
     return _foreach(stream, checkpoint, merge, trigger)
@@ -149,8 +149,6 @@ DQ_PARTIAL_SCHEMA = StructType(
     ]
 )
 
-FIRST_SEEN_SCHEMA = StructType([StructField("order_id", LongType()), StructField("first_at", TimestampType())])
-
 
 def utc_day(ts) -> F.Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
@@ -199,34 +197,36 @@ def start_dq_counts(
     return _foreach(flagged, checkpoint, write_partial, trigger)
 
 
+def first_seen_table(spark: SparkSession, root: str) -> VersionedTable:
+    """When each order id was first extracted, under ``root``."""
+    return VersionedTable(spark, root, lambda rows: rows.groupBy("order_id").agg(F.min("first_at").alias("first_at")))
+
+
 def start_first_occurrences(
-    spark: SparkSession, orders_landing: str, log: BatchLog, checkpoint: str, trigger: dict | None = None,
+    spark: SparkSession, orders_landing: str, table: VersionedTable, checkpoint: str, trigger: dict | None = None,
     max_files: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Log, for each micro-batch, when each of its order ids was first extracted.
+    """Merge into ``table``, for each micro-batch, when each of its order ids was first extracted.
 
-    The log is combined on reading, so rows may arrive in any order, also years late, and the
-    stream itself keeps no state.
+    Rows may arrive in any order, also years late, and the stream itself keeps no state. Old
+    batches are folded into one, so the table holds about one row per order id.
     """
-    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA, max_files).select("order_id", "ingested_at")
+    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA, max_files)
 
-    def write_partial(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.groupBy("order_id").agg(F.min("ingested_at").alias("first_at")), batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_id)
 
-    return _foreach(stream, checkpoint, write_partial, trigger)
+    return _foreach(stream.select("order_id", F.col("ingested_at").alias("first_at")), checkpoint, merge, trigger)
 
 
-def dq_counts_from_logs(defects: BatchLog, firsts: BatchLog) -> DataFrame:
+def dq_counts_from_logs(defects: BatchLog, firsts: VersionedTable) -> DataFrame:
     """Current defect counts per ingest day; rows beyond the first extraction of an order id are repeats."""
     names = ["rows", "invalid_amounts", "missing_currency", "missing_rate"]
     totals = defects.read().groupBy("ingest_day").agg(*[F.sum(c).cast("long").alias(c) for c in names])
-    first_days = (
-        firsts.read()
-        .groupBy("order_id")
-        .agg(F.min("first_at").alias("first_at"))
-        .groupBy(utc_day(F.col("first_at")).alias("ingest_day"))
-        .agg(F.count(F.lit(1)).alias("first_rows"))
-    )
+    seen = firsts.read()
+    if seen is None:
+        seen = firsts.spark.createDataFrame([], "order_id long, first_at timestamp")
+    first_days = seen.groupBy(utc_day(F.col("first_at")).alias("ingest_day")).agg(F.count(F.lit(1)).alias("first_rows"))
     return totals.join(first_days, "ingest_day", "left").select(
         "ingest_day", *names, (F.col("rows") - F.coalesce("first_rows", F.lit(0))).alias("repeated_rows")
     )

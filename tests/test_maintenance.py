@@ -1,6 +1,7 @@
 """Jobs that keep tables up to date, replace them or report on them, and the graph helper below them."""
 
 import logging
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ def _records(spark, rows):
 
 
 def test_history_closes_intervals_and_takes_late_records(spark):
-    table = VersionedTable(spark, new_location(spark, "test"))
+    table = incremental.history_table(spark, new_location(spark, "test"))
     batches = [
         [(1, "a", "2022-01-01"), (2, "x", "2022-01-01")],
         [(1, "c", "2022-03-01")],
@@ -86,7 +87,7 @@ def test_history_closes_intervals_and_takes_late_records(spark):
     ]
     for rerun in range(2):
         for version, rows in enumerate(batches):
-            table.merge(_records(spark, rows), version, incremental.merge_history)
+            table.merge(incremental.history_rows(_records(spark, rows)), version)
         got = table.read(2).orderBy("customer_id", "valid_from").collect()
         assert [(r.email, r.valid_to and r.valid_to.month, r.is_current) for r in got] == [
             ("a", 2, False), ("b", 3, False), ("c", None, True), ("x", None, True)
@@ -94,13 +95,38 @@ def test_history_closes_intervals_and_takes_late_records(spark):
 
 
 def test_upsert_returns_the_version_it_merged(spark):
-    table = VersionedTable(spark, new_location(spark, "test"))
+    table = incremental.customer_table(spark, new_location(spark, "test"))
     rows = [(k, "e", f"2022-0{1 + k % 9}-01") for k in range(20)]
     incremental.upsert_dim_customers(_records(spark, rows), table, "2022-03-01", batches=4)
     more = [*rows, *((k, "e", "2022-09-02") for k in range(20, 30))]
     assert incremental.upsert_dim_customers(_records(spark, more), table, "2022-03-01", batches=2).count() == 30
 
 
+def test_a_merge_leaves_earlier_files_alone_and_any_batching_gives_the_same_table(spark):
+    def latest(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    def files(table, version):
+        return {(p.name, p.stat().st_mtime_ns) for p in Path(table.path(version).removeprefix("file:")).iterdir()}
+
+    rows = [(k % 7, k) for k in range(40)]
+    for size in (3, 8, 40):
+        table = VersionedTable(spark, new_location(spark, "test"), latest, fold_every=4)
+        parts = [rows[at : at + size] for at in range(0, len(rows), size)]
+        for version, part in enumerate(parts):
+            before = files(table, version - 1) if version else None
+            table.merge(spark.createDataFrame(part, "k long, v long"), version)
+            assert version == 0 or files(table, version - 1) == before
+            if version % 4:
+                assert spark.read.parquet(table.path(version)).count() == len({k for k, _ in part})
+        # A merge that stopped before its success marker does not count, and its rerun gives the same table.
+        last = len(parts) - 1
+        Path(f"{table.path(last).removeprefix('file:')}/_SUCCESS").unlink()
+        assert table.committed_versions() == list(range(last))
+        table.merge(spark.createDataFrame(parts[last], "k long, v long"), last)
+        assert {tuple(r) for r in table.read().collect()} == set(dict(rows).items())
+
+
 def test_sample_keeps_its_share_among_exact_copies(spark):
     facts = spark.createDataFrame([(k % 50, "EUR") for k in range(5000)], "order_id long, currency string")
     assert abs(stratified_order_sample(facts, 0.01).count() - 50) <= 22
@@ -158,7 +184,7 @@ def test_first_extractions_count_whatever_order_rows_land_in(spark):
     orders.coalesce(1).write.parquet(f"{landing}/a")
     rates = spark.createDataFrame([], "currency string, rate_to_usd double, date string")
     defects = BatchLog(spark, f"{log_dir}/defects", streams.DQ_PARTIAL_SCHEMA)
-    firsts = BatchLog(spark, f"{log_dir}/firsts", streams.FIRST_SEEN_SCHEMA)
+    firsts = streams.first_seen_table(spark, f"{log_dir}/firsts")
     streams.start_dq_counts(spark, f"{landing}/*", rates, defects, f"{log_dir}/c1").awaitTermination()
     streams.start_first_occurrences(spark, f"{landing}/*", firsts, f"{log_dir}/c2").awaitTermination()
     got = {str(r.ingest_day): (r.rows, r.repeated_rows) for r in streams.dq_counts_from_logs(defects, firsts).collect()}
