@@ -18,10 +18,8 @@ from ledgerwise.session import checkpoint_root
 # one million rows stay well under Spark's own broadcast limits.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# Share of the large side's rows from which a key counts as hot, and the number
-# of tasks its rows are spread over.
+# Share of the large side's rows from which a key counts as hot.
 DEFAULT_HOT_SHARE = 0.02
-DEFAULT_SALTS = 64
 
 _SALT = "__salt"
 
@@ -64,7 +62,7 @@ def skew_safe_join(
     key: str,
     how: str = "left",
     share: float = DEFAULT_HOT_SHARE,
-    salts: int = DEFAULT_SALTS,
+    salts: int | None = None,
     hot: list | None = None,
 ) -> DataFrame:
     """Equi-join ``large`` to ``other`` on ``key``, salting the hot keys of ``large``.
@@ -73,7 +71,8 @@ def skew_safe_join(
     left_semi and left_anti. The salt of a row is a hash of its whole content,
     so a recomputed task assigns the same salts. Hot keys come from
     ``hot_values`` and are bounded in number, so the list placed in the plan
-    stays small. Pass ``hot`` to reuse a list found earlier.
+    stays small. Pass ``hot`` to reuse a list found earlier. By default there are as many ``salts``
+    as shuffle partitions, so a piece of a hot key is never larger than an average partition.
     """
     if how not in {"inner", "left", "left_outer", "left_semi", "left_anti"}:
         raise ValueError(f"skew_safe_join does not support {how!r} joins")
@@ -81,6 +80,8 @@ def skew_safe_join(
         hot = hot_values(large, key, share)
     if not hot:
         return large.join(other, key, how)
+    if salts is None:
+        salts = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot_large: Column = F.col(key).isin(hot)
     salted_large = large.withColumn(
         _SALT,

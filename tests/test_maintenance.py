@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise import runs
 from ledgerwise.operators import components
+from ledgerwise.operators.joins import skew_safe_join
 from ledgerwise.operators.ranking import global_position
 from ledgerwise.plans import incremental, jobs
 from ledgerwise.plans.analytics import stratified_order_sample
@@ -127,6 +128,20 @@ def test_a_merge_leaves_earlier_files_alone_and_any_batching_gives_the_same_tabl
         assert {tuple(r) for r in table.read().collect()} == set(dict(rows).items())
 
 
+def test_a_hot_key_is_spread_over_as_many_tasks_as_the_shuffle_has(spark):
+    large = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"))
+    other = spark.createDataFrame([(0, "hot"), (3, "cold")], "k long, name string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
+    try:
+        joined = skew_safe_join(large, other, "k")
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert "pmod(xxhash64(id" in plan and ", 11)" in plan
+    assert {(r.name, r["count"]) for r in joined.groupBy("name").count().collect()} == {("hot", 2000), ("cold", 1), (None, 1999)}
+
+
 def test_sample_keeps_its_share_among_exact_copies(spark):
     facts = spark.createDataFrame([(k % 50, "EUR") for k in range(5000)], "order_id long, currency string")
     assert abs(stratified_order_sample(facts, 0.01).count() - 50) <= 22
