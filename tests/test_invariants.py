@@ -112,3 +112,8 @@ def test_rolling_buyers_shuffle_pairs_and_day_counts_only(tables):
 def test_duplicate_orders_read_two_columns(tables):
     plan = _plan(quality.dq_duplicate_orders(tables.orders))
     assert "ReadSchema: struct<order_id:bigint,ingested_at:timestamp>" in plan
+
+
+def test_format_profile_counts_values_without_sorting_them(tables):
+    plan = _plan(quality.text_format_profile({"raw_orders": (tables.orders, ["currency", "status"])}))
+    assert "HashAggregate" in plan and "Sort" not in plan
