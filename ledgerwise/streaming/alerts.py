@@ -3,8 +3,10 @@
 State is kept per customer: the latest few orders, no more than the threshold, and the alert that is
 on, if any. They tell when the alert will end unless another order comes, so every order of an alert
 is reported with the alert's end as known then, and the alert shows up with the order that starts it.
-The state of customers without recent orders is dropped. The file sink's commit log writes every
-micro-batch once, also after a stop.
+
+Every micro-batch reads the state that the one before it left, goes through the orders of each customer
+in turn, and writes its alerts and the new state under its batch id. A replayed batch replaces its own
+output. Customers without active orders are not in the new state.
 
 Orders must land in the order of their extraction, as the landing folders of the other streams do.
 Within a micro-batch they may come in any order.
@@ -13,20 +15,24 @@ Within a micro-batch they may come in any order.
 from __future__ import annotations
 
 from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ledgerwise.sources.batch_log import BatchLog
 from ledgerwise.sources.schemas import RAW_ORDERS_SCHEMA
-from ledgerwise.streaming.jobs import FILES_PER_BATCH, read_landing
+from ledgerwise.streaming.jobs import FILES_PER_BATCH, foreach_batch, read_landing
 
 ALERT_LOG = "customer_id long, started_at timestamp, ended_at timestamp, order_id long"
-_LOGGED = "customer_id long, started long, ended long, order_id long"
-# Times are in microseconds; started and ended are 0 while no alert is on.
-_STATE = "orders array<long>, times array<long>, started long, ended long"
+# An order to remember, or one of an alert: times are in microseconds, and started and ended are 0 while no
+# alert is on. Orders that just came have no start yet (-1), orders reported for an alert no time.
+_COLUMNS = ["customer_id", "order_id", "at", "started", "ended"]
+_WATCHED = ", ".join(f"{name} long" for name in _COLUMNS)
+# Rows that a task hands on together.
+ROWS_TOGETHER = 50_000
 
 
 class BurstWatch:
@@ -41,8 +47,10 @@ class BurstWatch:
         for order in orders:
             self.latest.pop(order, None)
             self.latest[order] = at
-        active = {order: t for order, t in self.latest.items() if t > at - self.window}
         found = []
+        if len(self.latest) < self.threshold:
+            return found
+        active = {order: t for order, t in self.latest.items() if t > at - self.window}
         if len(active) >= self.threshold:
             # An order that comes just as the alert would have ended keeps it on.
             new = not self.started or self.ended < at
@@ -53,24 +61,32 @@ class BurstWatch:
         return found
 
 
-def _watch(window: int, threshold: int):
-    def watch(key: tuple, frames, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        kept, times, started, ended = state.get if state.exists else ([], [], 0, 0)
-        customer = BurstWatch(window, threshold, dict(zip(kept, times, strict=True)), started, ended)
-        rows = pd.concat([frame[["at", "order_id"]] for frame in frames]).drop_duplicates().sort_values(["at", "order_id"])
-        found = []
-        for at, orders in groupby(zip(rows["at"].tolist(), rows["order_id"].tolist(), strict=True), key=lambda r: r[0]):
-            found += customer.add(at, [order for _, order in orders])
-        state.update((list(customer.latest), list(customer.latest.values()), customer.started, customer.ended))
-        forgotten = (max(customer.latest.values()) + window) // 1000 + 1
-        state.setTimeoutTimestamp(max(forgotten, state.getCurrentWatermarkMs() + 1))
-        if found:
-            log = pd.DataFrame(found, columns=["started", "ended", "order_id"])
-            log.insert(0, "customer_id", key[0])
-            yield log
+def _watch(window: int, threshold: int, latest: int):
+    """Goes through rows sorted by customer, those to remember first, then by time."""
+
+    def pack(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True) if rows else [[]] * len(_COLUMNS)
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=_COLUMNS)
+
+    def watch(batches):
+        rows = (row for batch in batches for row in zip(*(c.to_numpy().tolist() for c in batch.columns), strict=True))
+        out = []
+        for customer_id, own in groupby(rows, key=itemgetter(0)):
+            customer = BurstWatch(window, threshold, {})
+            for (came, at), together in groupby(own, key=lambda row: (row[3] == -1, row[2])):
+                if came:
+                    orders = list(dict.fromkeys(row[1] for row in together))
+                    out += [(customer_id, order, None, started, ended) for started, ended, order in customer.add(at, orders)]
+                else:
+                    for _, order, _, customer.started, customer.ended in together:
+                        customer.latest[order] = at
+                if len(out) >= ROWS_TOGETHER:
+                    yield pack(out)
+                    out = []
+            # An order that comes just as the alert would have ended keeps it on.
+            if max(customer.latest.values()) + window >= latest:
+                out += [(customer_id, order, at, customer.started, customer.ended) for order, at in customer.latest.items()]
+        yield pack(out)
 
     return watch
 
@@ -89,23 +105,33 @@ def start_order_burst_alerts(
 
     All orders with a customer count, valid or not. Read the alerts with ``burst_alerts``.
     """
-    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA, max_files)
-    orders = stream.withWatermark("ingested_at", "1 hour").where("customer_id is not null and ingested_at is not null")
-    log = (
-        orders.select("customer_id", "order_id", "ingested_at", F.unix_micros("ingested_at").alias("at"))
-        .groupBy("customer_id")
-        .applyInPandasWithState(
-            _watch(hours * 3_600_000_000, threshold), _LOGGED, _STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-        .select(
+    log, window = BatchLog(spark, sink), hours * 3_600_000_000
+
+    def state_after(batch_id: int) -> str:
+        return f"{checkpoint}/customers/after_batch={batch_id}"
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.agg(F.max("at")).first()[0] or 0
+        rows = batch.selectExpr("customer_id", "order_id", "at", "-1L as started", "0L as ended")
+        if batch_id:
+            rows = rows.unionByName(batch.sparkSession.read.schema(_WATCHED).parquet(state_after(batch_id - 1)))
+        dealt = rows.repartition("customer_id")
+        dealt = dealt.sortWithinPartitions("customer_id", F.col("started") == -1, "at", "order_id")
+        watched = dealt.mapInArrow(_watch(window, threshold, latest), _WATCHED).persist()
+        found = watched.where("at is null").select(
             "customer_id",
             F.timestamp_micros("started").alias("started_at"),
             F.timestamp_micros("ended").alias("ended_at"),
             "order_id",
         )
-    )
-    writer = log.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
-    return writer.start(path=sink, format="parquet", outputMode="append")
+        log.write(found, batch_id)
+        watched.where("at is not null").write.mode("overwrite").parquet(state_after(batch_id))
+        watched.unpersist()
+
+    stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA, max_files)
+    orders = stream.where("customer_id is not null and order_id is not null and ingested_at is not null")
+    placed = orders.select("customer_id", "order_id", F.unix_micros("ingested_at").alias("at"))
+    return foreach_batch(placed, checkpoint, watch, trigger)
 
 
 def burst_alerts(log: DataFrame, orders: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def _start(df: DataFrame, checkpoint: str, **kwargs) -> StreamingQuery:
     return writer.trigger(**trigger).start(**kwargs)
 
 
-def _foreach(df: DataFrame, checkpoint: str, fn, trigger: dict | None = None) -> StreamingQuery:
+def foreach_batch(df: DataFrame, checkpoint: str, fn, trigger: dict | None = None) -> StreamingQuery:
+    """Run ``fn(batch, batch_id)`` for every micro-batch; by default for what has landed, then stop."""
     writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fn)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -105,7 +106,7 @@ def start_customer_upsert(
         table.merge(dimension_rows(batch), batch_id)
 
     stream = read_landing(spark, customers_landing, RAW_CUSTOMERS_SCHEMA, max_files)
-    return _foreach(stream, checkpoint, merge, trigger)
+    return foreach_batch(stream, checkpoint, merge, trigger)
 
 
 # --- Totals from per-batch partials -------------------------------------------------------
@@ -129,7 +130,7 @@ def start_daily_revenue(
         log.write(partial, batch_id)
 
     stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA, max_files)
-    return _foreach(stream, checkpoint, write_partial, trigger)
+    return foreach_batch(stream, checkpoint, write_partial, trigger)
 
 
 def daily_revenue_from_log(log: BatchLog) -> DataFrame:
@@ -194,7 +195,7 @@ def start_dq_counts(
         )
         log.write(partial, batch_id)
 
-    return _foreach(flagged, checkpoint, write_partial, trigger)
+    return foreach_batch(flagged, checkpoint, write_partial, trigger)
 
 
 def first_seen_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -216,7 +217,7 @@ def start_first_occurrences(
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
 
-    return _foreach(stream.select("order_id", F.col("ingested_at").alias("first_at")), checkpoint, merge, trigger)
+    return foreach_batch(stream.select("order_id", F.col("ingested_at").alias("first_at")), checkpoint, merge, trigger)
 
 
 def dq_counts_from_logs(defects: BatchLog, firsts: VersionedTable) -> DataFrame:
@@ -251,7 +252,7 @@ def start_customer_order_totals(
         log.write(partial, batch_id)
 
     stream = read_landing(spark, orders_landing, RAW_ORDERS_SCHEMA, max_files)
-    return _foreach(stream, checkpoint, write_partial, trigger)
+    return foreach_batch(stream, checkpoint, write_partial, trigger)
 
 
 def clv_totals_from_state(dimension: VersionedTable, log: BatchLog) -> DataFrame:

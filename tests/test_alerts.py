@@ -3,9 +3,11 @@
 import random
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 
 from ledgerwise.sources.schemas import RAW_ORDERS_SCHEMA
+from ledgerwise.streaming import alerts
 from ledgerwise.streaming.alerts import ALERT_LOG, ORDER_BURST_ALERTS_SQL, BurstWatch, burst_alerts, start_order_burst_alerts
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -63,3 +65,11 @@ def test_alerts_are_the_same_for_any_batching_and_after_stops(spark, tmp_path, w
     got = burst_alerts(spark.read.schema(ALERT_LOG).parquet(sink), frame)
     assert_same_rows(got, duckdb_result(str(tmp_path), ORDER_BURST_ALERTS_SQL, ["raw_orders"]))
     assert got.where("customer_id = 77").count() == 1
+
+
+def test_one_pass_serves_many_customers_and_forgets_quiet_ones():
+    # customer, order, time, and start and end of the alert: 0 for orders to remember, -1 for those that came
+    rows = [(1, 5, 10, 0, 0), (1, 6, 95, -1, 0), (1, 7, 96, -1, 0), (2, 8, 20, 0, 0), (3, 9, 99, -1, 0)]
+    batches = [pa.RecordBatch.from_pylist([dict(zip("abcde", row))]) for row in rows]
+    found = [tuple(row.values()) for batch in alerts._watch(50, 2, 100)(batches) for row in batch.to_pylist()]
+    assert found == [(1, 6, None, 96, 145), (1, 7, None, 96, 145), (1, 6, 95, 96, 145), (1, 7, 96, 96, 145), (3, 9, 99, 0, 0)]
