@@ -2,8 +2,10 @@
 
 Features are built per customer with grouped aggregations over the dated fact
 rows, joined to the cleaned dimension, and fed to Spark ML estimators that
-train on the cluster. Forecast and churn learn from an earlier time split and
-score a later one, so no label leaks into the features it is scored on.
+train on the cluster. Learners read their input several times, so it is stored
+first instead of being worked out from the orders each time. Forecast and churn
+learn from an earlier time split and score a later one, so no label leaks into
+the features it is scored on.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerwise.functions import order_day
 from ledgerwise.operators.joins import bounded_broadcast, skew_safe_join
 from ledgerwise.plans.reports import customer_rfm
+from ledgerwise.session import checkpoint_root
 
 _FEATURES = "features"
 
@@ -33,6 +36,12 @@ def _shift_months(day: str, months: int) -> str:
     return start.replace(year=index // 12, month=index % 12 + 1).isoformat()
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` worked out once and kept in the session's checkpoint folder."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def _dated_facts(facts: DataFrame) -> DataFrame:
     """Fact rows with a customer id and an order day, as (customer_id, day, usd)."""
     return facts.select(
@@ -98,7 +107,10 @@ def customer_segments_kmeans(dim: DataFrame, facts: DataFrame, k: int = 4, seed:
     """
     rfm = customer_rfm(dim, facts)
     prepared = rfm.select(
-        "*",
+        "customer_id",
+        "recency_days",
+        "frequency",
+        "monetary",
         F.col("recency_days").cast("double").alias("__r"),
         F.log1p(F.col("frequency").cast("double")).alias("__f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("__m"),
@@ -110,6 +122,7 @@ def customer_segments_kmeans(dim: DataFrame, facts: DataFrame, k: int = 4, seed:
             KMeans(k=k, seed=seed, featuresCol=_FEATURES, predictionCol="segment"),
         ]
     )
+    prepared = _stored(prepared)
     model = pipeline.fit(prepared)
     return model.transform(prepared).select(
         "customer_id",

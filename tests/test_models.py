@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwise import runs
 from ledgerwise.operators.customers import CLEAN_CUSTOMERS_SQL
 from ledgerwise.operators.orders import CLEAN_ORDERS_SQL
-from ledgerwise.plans.models import order_anomaly_scores
+from ledgerwise.plans.models import customer_segments_kmeans, order_anomaly_scores
 from tests.compare import duckdb_result
 
 _DAY = re.compile(r"^\d{4}[-/]\d{2}[-/]\d{2}$")
@@ -106,3 +106,8 @@ def test_anomaly_score_flags_an_outsized_order(spark):
     )
     scored = order_anomaly_scores(facts).orderBy(F.col("anomaly_score").desc()).first()
     assert scored.order_id == 99
+
+
+def test_segments_do_not_work_out_their_features_again(spark, data_root):
+    found = customer_segments_kmeans(*runs._dim_and_facts(spark, f"{data_root}/sf0.001"))
+    assert "parquet" not in found._jdf.queryExecution().executedPlan().toString().lower()
