@@ -162,7 +162,7 @@ def clv_forecast(
     )
     assembler = VectorAssembler(inputCols=_HISTORY_COLUMNS, outputCol=_FEATURES)
     gbt = GBTRegressor(featuresCol=_FEATURES, labelCol="__log_label", maxIter=40, maxDepth=4, seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
+    model = Pipeline(stages=[assembler, gbt]).fit(_stored(train))
     scoring = _history_features(dim, dated, cutoff)
     scored = model.transform(scoring)
     forecast = F.greatest(F.expm1(F.col("prediction")), F.lit(0.0))
@@ -191,7 +191,7 @@ def churn_prediction(
     )
     assembler = VectorAssembler(inputCols=_HISTORY_COLUMNS, outputCol=_FEATURES)
     gbt = GBTClassifier(featuresCol=_FEATURES, labelCol="label", maxIter=30, maxDepth=4, seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
+    model = Pipeline(stages=[assembler, gbt]).fit(_stored(train))
     scored = model.transform(_history_features(dim, dated, cutoff))
     return scored.select(
         "customer_id", vector_to_array("probability")[1].alias("churn_probability")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwise import runs
 from ledgerwise.operators.customers import CLEAN_CUSTOMERS_SQL
 from ledgerwise.operators.orders import CLEAN_ORDERS_SQL
-from ledgerwise.plans.models import customer_segments_kmeans, order_anomaly_scores
+from ledgerwise.plans.models import churn_prediction, clv_forecast, customer_segments_kmeans, order_anomaly_scores
 from tests.compare import duckdb_result
 
 _DAY = re.compile(r"^\d{4}[-/]\d{2}[-/]\d{2}$")
@@ -111,3 +111,17 @@ def test_anomaly_score_flags_an_outsized_order(spark):
 def test_segments_do_not_work_out_their_features_again(spark, data_root):
     found = customer_segments_kmeans(*runs._dim_and_facts(spark, f"{data_root}/sf0.001"))
     assert "parquet" not in found._jdf.queryExecution().executedPlan().toString().lower()
+
+
+@pytest.mark.parametrize("model", [clv_forecast, churn_prediction])
+def test_learning_reads_the_orders_once_for_features_and_once_for_labels(spark, data_root, model):
+    dim, facts = runs._dim_and_facts(spark, f"{data_root}/sf0.001")
+    rows, read = facts.count(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    model(dim, facts.mapInArrow(counted, facts.schema))
+    assert 0 < read.value <= 2 * rows
