@@ -65,8 +65,8 @@ def customer_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def clv_from_totals(dim: DataFrame, totals: DataFrame) -> DataFrame:
-    """The lifetime-value report from per-customer totals (customer_id, total_orders_placed, usd_sum)."""
+def clv_rows(dim: DataFrame, totals: DataFrame) -> DataFrame:
+    """Lifetime value from per-customer totals (customer_id, total_orders_placed, usd_sum), in no order."""
     joined = dim.select("customer_id", "full_name", "signup_date").join(totals, "customer_id", "left")
     return joined.select(
         "customer_id",
@@ -74,7 +74,7 @@ def clv_from_totals(dim: DataFrame, totals: DataFrame) -> DataFrame:
         F.coalesce(F.col("total_orders_placed"), F.lit(0)).cast("long").alias("total_orders_placed"),
         F.round(F.coalesce(F.col("usd_sum"), F.lit(0.0)), 2).alias("lifetime_value_usd"),
         cohort_of("signup_date").alias("customer_cohort"),
-    ).orderBy(F.col("lifetime_value_usd").desc(), F.col("customer_id").asc())
+    )
 
 
 def clv_report(dim: DataFrame, facts: DataFrame) -> DataFrame:
@@ -84,7 +84,8 @@ def clv_report(dim: DataFrame, facts: DataFrame) -> DataFrame:
     and NULL-customer facts are left out. Facts are aggregated per customer
     before the join, which is exact because dimension ids are unique.
     """
-    return clv_from_totals(dim, customer_totals(facts.where(F.col("customer_id").isNotNull())))
+    rows = clv_rows(dim, customer_totals(facts.where(F.col("customer_id").isNotNull())))
+    return rows.orderBy(F.col("lifetime_value_usd").desc(), F.col("customer_id").asc())
 
 
 def customer_merge_impact(clv: DataFrame, clusters: DataFrame) -> DataFrame:

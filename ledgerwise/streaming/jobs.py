@@ -24,7 +24,7 @@ from ledgerwise.functions import BASE_CURRENCY, is_space_blank, is_valid_amount,
 from ledgerwise.operators.joins import bounded_broadcast
 from ledgerwise.operators.orders import clean_orders
 from ledgerwise.plans.incremental import dimension_rows, dimension_view
-from ledgerwise.plans.reports import clv_from_totals, late_orders
+from ledgerwise.plans.reports import clv_rows, late_orders
 from ledgerwise.sources.batch_log import BatchLog
 from ledgerwise.sources.keyed_table import VersionedTable
 from ledgerwise.sources.schemas import RAW_CUSTOMERS_SCHEMA, RAW_ORDERS_SCHEMA
@@ -256,7 +256,7 @@ def start_customer_order_totals(
 
 
 def clv_totals_from_state(dimension: VersionedTable, log: BatchLog) -> DataFrame:
-    """Lifetime totals per cleaned customer from the upserted dimension and the order partials.
+    """Lifetime totals per cleaned customer, in no order, from the upserted dimension and the order partials.
 
     An order that arrived before its customer counts as soon as the customer
     is in the dimension, and a newer winning record replaces name and cohort.
@@ -265,7 +265,7 @@ def clv_totals_from_state(dimension: VersionedTable, log: BatchLog) -> DataFrame
     totals = log.read().groupBy("customer_id").agg(
         F.sum("order_rows").cast("long").alias("total_orders_placed"), F.sum("usd_sum").alias("usd_sum")
     )
-    return clv_from_totals(dim, totals)
+    return clv_rows(dim, totals)
 
 
 # --- Reference SQL (DuckDB): what each stream's final result must equal ------------------------
